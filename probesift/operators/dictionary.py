@@ -177,7 +177,10 @@ def register_probe(dictionary: DataFrame) -> DataFrame:
     d = normalize_dictionary(dictionary)
     if d.where(F.col("feature") == PROBE).limit(1).count():
         raise ValueError(f"dictionary already has {PROBE!r}")
-    base = d.select("pos", "feature", "used", "type", "missing")
+    raw_used = dictionary.select(_header(dictionary, "used").cast("boolean").alias("used"),
+                                 F.lower(_header(dictionary, "feature")).alias("feature"))
+    base = normalize_dictionary(dictionary).drop("used").join(raw_used, "feature").select(
+        "pos", "feature", "used", "type", "missing")
     probe = base.agg((F.max("pos") + 1).alias("pos")).select(
         F.coalesce("pos", F.lit(1)).cast("bigint").alias("pos"),
         F.lit(PROBE).alias("feature"),

@@ -35,14 +35,14 @@ def score_groups(df: DataFrame, keys: list[str], score: Column, label: Column) -
 
 
 def running_counts(groups: DataFrame, keys: list[str], buckets: int = DEFAULT_BUCKETS) -> DataFrame:
-    """Add ``cp``, ``cn`` (counts at or above the score) and totals ``P``, ``N``."""
+    """Add ``cp``, ``cn`` (counts at or above the score) and totals ``tot_p``, ``tot_n``."""
     probs = [i / buckets for i in range(1, buckets)]
     cuts = (F.percentile_approx("score", probs, 10 * buckets) if probs
             else F.array().cast("array<double>"))
     bounds = groups.groupBy(*keys).agg(
         cuts.alias("_bounds"),
-        F.sum("p").alias("P"),
-        F.sum("n").alias("N"),
+        F.sum("p").alias("tot_p"),
+        F.sum("n").alias("tot_n"),
     )
     # bucket 0 holds the highest scores, so ascending bucket order is descending score order
     g = groups.join(bounds, keys).withColumn(
@@ -66,32 +66,32 @@ def running_counts(groups: DataFrame, keys: list[str], buckets: int = DEFAULT_BU
 
 
 def _roc_term() -> Column:
-    return F.col("p") * (F.col("N") - F.col("cn") + F.col("n") / 2.0)
+    return F.col("p") * (F.col("tot_n") - F.col("cn") + F.col("n") / 2.0)
 
 
 def _pr_term() -> Column:
     prec = F.col("cp") / (F.col("cp") + F.col("cn"))
     prev_rows = F.col("cp") - F.col("p") + F.col("cn") - F.col("n")
     prev = F.when(prev_rows > 0, (F.col("cp") - F.col("p")) / prev_rows).otherwise(prec)
-    return (F.col("p") / F.col("P")) * (prec + prev) / 2.0
+    return (F.col("p") / F.col("tot_p")) * (prec + prev) / 2.0
 
 
 def binary_metrics(df: DataFrame, keys: list[str], score: Column, label: Column,
                    buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """One row per key: ``rows_used, auc, pr_auc`` (exact; ties count half)."""
     run = running_counts(score_groups(df, keys, score, label), keys, buckets)
-    valid = (F.col("P") > 0) & (F.col("N") > 0)
+    valid = (F.col("tot_p") > 0) & (F.col("tot_n") > 0)
     agg = run.groupBy(*keys).agg(
         F.sum(F.col("p") + F.col("n")).alias("rows_used"),
-        F.first("P").alias("P"),
-        F.first("N").alias("N"),
+        F.first("tot_p").alias("tot_p"),
+        F.first("tot_n").alias("tot_n"),
         F.sum(_roc_term()).alias("_roc"),
         F.sum(_pr_term()).alias("_pr"),
     )
     return agg.select(
         *keys,
         F.col("rows_used").cast("bigint").alias("rows_used"),
-        F.when(valid, F.col("_roc") / (F.col("P") * F.col("N"))).alias("auc"),
+        F.when(valid, F.col("_roc") / (F.col("tot_p") * F.col("tot_n"))).alias("auc"),
         F.when(valid, F.col("_pr")).alias("pr_auc"),
     )
 
@@ -119,16 +119,16 @@ def approx_roc_auc(df: DataFrame, keys: list[str], score: Column, label: Column,
     counts = (kept.join(rng, keys).groupBy(*keys, b.alias("score"))
               .agg(F.sum(pos).alias("p"), F.sum(1 - pos).alias("n")))
     run = running_counts(counts, keys, buckets=1)
-    valid = (F.col("P") > 0) & (F.col("N") > 0)
+    valid = (F.col("tot_p") > 0) & (F.col("tot_n") > 0)
     agg = run.groupBy(*keys).agg(
         F.sum(F.col("p") + F.col("n")).alias("rows_used"),
-        F.first("P").alias("P"), F.first("N").alias("N"),
+        F.first("tot_p").alias("tot_p"), F.first("tot_n").alias("tot_n"),
         F.sum(_roc_term()).alias("_roc"),
         F.sum(F.col("p") * F.col("n")).alias("_tied"),
     )
     return agg.select(
         *keys,
         F.col("rows_used").cast("bigint").alias("rows_used"),
-        F.when(valid, F.col("_roc") / (F.col("P") * F.col("N"))).alias("auc"),
-        F.when(valid, F.col("_tied") / (2.0 * F.col("P") * F.col("N"))).alias("max_error"),
+        F.when(valid, F.col("_roc") / (F.col("tot_p") * F.col("tot_n"))).alias("auc"),
+        F.when(valid, F.col("_tied") / (2.0 * F.col("tot_p") * F.col("tot_n"))).alias("max_error"),
     )
