@@ -93,7 +93,7 @@ def fit_encoding(train: DataFrame, roles: FeatureRoles) -> tuple[Encoding, objec
             inputCols=cat, outputCols=[_idx_col(c) for c in cat],
             handleInvalid="keep", stringOrderType="alphabetAsc").fit(filled)
         for c, labels in zip(cat, indexer_model.labelsArray):
-            levels[c] = list(labels)
+            levels[c] = [_level_from_label(x) for x in labels]
         # the indexer's metadata adds an "unknown" category last; dropping the
         # last category makes values unseen in training an all-zero vector
         encoder_model = OneHotEncoder(
@@ -103,8 +103,21 @@ def fit_encoding(train: DataFrame, roles: FeatureRoles) -> tuple[Encoding, objec
     return enc, indexer_model, encoder_model
 
 
+# Values are indexed as "=" + value (ML attributes reject an empty name, and
+# the prefix keeps a stored "missing(NA)" text apart from NULL); NULL is
+# indexed as the missing level itself.
+_VALUE_MARK = "="
+
+
 def _fill_categoricals(df: DataFrame, cat: list[str]) -> DataFrame:
-    return df.withColumns({c: F.coalesce(F.col(quote(c)), F.lit(MISSING_LEVEL)) for c in cat})
+    return df.withColumns({
+        c: F.when(F.col(quote(c)).isNull(), F.lit(MISSING_LEVEL)).otherwise(
+            F.concat(F.lit(_VALUE_MARK), F.col(quote(c))))
+        for c in cat})
+
+
+def _level_from_label(label: str) -> str:
+    return label[len(_VALUE_MARK):] if label.startswith(_VALUE_MARK) else label
 
 
 def apply_encoding(df: DataFrame, enc: Encoding, indexer_model, encoder_model, keep: list[str]) -> DataFrame:

@@ -185,7 +185,7 @@ def probe_rank_history(reports: DataFrame) -> DataFrame:
     pos = V.probe_position(F.col("_ordered"))
     n = F.size("_ordered")
     probe = F.filter("varimp", lambda x: x["variable"] == F.lit(PROBE))
-    share = F.try_element_at(probe, F.lit(1))["relative_importance"] / V.total(F.col("varimp"))
+    share = F.try_divide(F.try_element_at(probe, F.lit(1))["relative_importance"], V.total(F.col("varimp")))
     return r.select(
         "run_id", "round", n.cast("int").alias("variables"),
         F.when(pos > 0, pos).cast("int").alias("probe_rank"),
@@ -238,8 +238,8 @@ def importance_shares(reports: DataFrame, tolerance: float = 1e-6) -> DataFrame:
     e = m.select(*KEY, "_max", "_sum", F.explode("varimp").alias("_e"))
     ri = F.col("_e.relative_importance")
     zero = F.col("_max") == 0
-    scaled = F.when(~zero, ri / F.col("_max"))
-    share = F.when(F.col("_sum") != 0, ri / F.col("_sum"))
+    scaled = F.when(~zero, F.try_divide(ri, F.col("_max")))
+    share = F.try_divide(ri, F.col("_sum"))
     out = e.select(*KEY, F.col("_e.variable").alias("variable"), scaled.alias("scaled"), F.when(~zero, share).alias("share"),
                    F.col("_e.scaled_importance").alias("_ss"), F.col("_e.percentage").alias("_sp"))
     ok = ((F.abs(F.col("scaled") - F.col("_ss")) <= tolerance) & (F.abs(F.col("share") - F.col("_sp")) <= tolerance))

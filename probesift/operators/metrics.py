@@ -70,10 +70,10 @@ def _roc_term() -> Column:
 
 
 def _pr_term() -> Column:
-    prec = F.col("cp") / (F.col("cp") + F.col("cn"))
+    prec = F.try_divide(F.col("cp"), F.col("cp") + F.col("cn"))
     prev_rows = F.col("cp") - F.col("p") + F.col("cn") - F.col("n")
-    prev = F.when(prev_rows > 0, (F.col("cp") - F.col("p")) / prev_rows).otherwise(prec)
-    return (F.col("p") / F.col("tot_p")) * (prec + prev) / 2.0
+    prev = F.when(prev_rows > 0, F.try_divide(F.col("cp") - F.col("p"), prev_rows)).otherwise(prec)
+    return F.try_divide(F.col("p"), F.col("tot_p")) * (prec + prev) / 2.0
 
 
 def binary_metrics(df: DataFrame, keys: list[str], score: Column, label: Column,
@@ -91,7 +91,7 @@ def binary_metrics(df: DataFrame, keys: list[str], score: Column, label: Column,
     return agg.select(
         *keys,
         F.col("rows_used").cast("bigint").alias("rows_used"),
-        F.when(valid, F.col("_roc") / (F.col("tot_p") * F.col("tot_n"))).alias("auc"),
+        F.when(valid, F.try_divide(F.col("_roc"), F.col("tot_p") * F.col("tot_n"))).alias("auc"),
         F.when(valid, F.col("_pr")).alias("pr_auc"),
     )
 
@@ -129,6 +129,6 @@ def approx_roc_auc(df: DataFrame, keys: list[str], score: Column, label: Column,
     return agg.select(
         *keys,
         F.col("rows_used").cast("bigint").alias("rows_used"),
-        F.when(valid, F.col("_roc") / (F.col("tot_p") * F.col("tot_n"))).alias("auc"),
-        F.when(valid, F.col("_tied") / (2.0 * F.col("tot_p") * F.col("tot_n"))).alias("max_error"),
+        F.when(valid, F.try_divide(F.col("_roc"), F.col("tot_p") * F.col("tot_n"))).alias("auc"),
+        F.when(valid, F.try_divide(F.col("_tied"), 2.0 * F.col("tot_p") * F.col("tot_n"))).alias("max_error"),
     )
