@@ -55,6 +55,9 @@ class LearnerSettings:
     seed: int = 42
     max_bins: int = 32
     positive_weight: float = 1.0
+    #: Memory for split statistics per tree level; a larger budget evaluates
+    #: more nodes per pass, so each tree takes fewer Spark jobs.
+    memory_mb: int = 1024
 
     def as_dict(self) -> dict:
         return asdict(self)
