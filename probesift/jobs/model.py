@@ -185,3 +185,54 @@ def encoded_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     tr = P.prepare_dataset(common.train(spark, data_dir), roles)
     va = P.prepare_dataset(common.valid(spark, data_dir), roles)
     return E.encoded_matrix(tr, va, roles, common.KEY)
+
+
+REPORT_ROW_SCHEMA = T.StructType([
+    T.StructField("run_id", T.LongType()), T.StructField("project", T.StringType()),
+    T.StructField("report_kind", T.StringType()), T.StructField("model_index", T.IntegerType()),
+    T.StructField("written_at", T.TimestampType()),
+    T.StructField("auc_train", T.DoubleType()), T.StructField("auc_valid", T.DoubleType()),
+    T.StructField("prauc_train", T.DoubleType()), T.StructField("prauc_valid", T.DoubleType()),
+    T.StructField("deleted_col", T.StringType()), T.StructField("varimp", MD.VARIMP_TYPE),
+    T.StructField("newvar_used", T.StringType()), T.StructField("number_vars_used", T.IntegerType()),
+    T.StructField("vars_used", T.ArrayType(T.StringType())), T.StructField("vars_removed", T.ArrayType(T.StringType())),
+    T.StructField("number_vars_removed", T.IntegerType()), T.StructField("stop_reason", T.StringType()),
+])
+
+
+def selection_run(spark: SparkSession, data_dir: str, with_curve: bool = False,
+                  project: str = "probesift") -> DataFrame:
+    """The whole selection: baseline, optionally the forward curve, then probe elimination.
+
+    Returns every fitted model's report row, shaped like the report history
+    (plus the elimination's stop reason on its last round), and writes the
+    three reports as ';' files, one per kind.
+    """
+    import time
+    from datetime import datetime, timezone
+
+    run_id = int(time.time() * 1000)
+    rows = []
+    inp, fitted = baseline(spark, data_dir)
+    m = fitted.metrics
+    rows.append((run_id, project, "complete", 0, datetime.now(timezone.utc), m["auc_train"], m["auc_valid"],
+                 m["prauc_train"], m["prauc_valid"], "", [tuple(r) for r in fitted.varimp_rows()],
+                 None, None, None, None, None, None))
+    if with_curve:
+        curve = C.forward_curve(inp.data, inp.roles, resolved_prefixes(spark, data_dir), inp.width)
+        for r in curve.collect():
+            rows.append((run_id, project, "one_to_one", r.prefix_len, r.written_at, r.auc_train, r.auc_valid,
+                         r.prauc_train, r.prauc_valid, "", [tuple(v) for v in r.varimp], r.newvar_used,
+                         r.number_vars_used, list(r.vars_used), None, r.number_vars_removed, None))
+    inp.data.unpersist()
+    probe = model_inputs(spark, data_dir, with_probe=True)
+    res = EL.probe_elimination(probe.data, probe.roles, probe.ignored, probe.width)
+    for r in res.report.orderBy("round").collect():
+        rows.append((run_id, project, "variable_reduction", r["round"], r.written_at, r.auc_train, r.auc_valid,
+                     r.prauc_train, r.prauc_valid, "", [tuple(v) for v in r.varimp], None, r.number_vars_used,
+                     None, list(r.vars_removed), r.number_vars_removed, r.stop_reason))
+    probe.data.unpersist()
+    out = spark.createDataFrame(rows, REPORT_ROW_SCHEMA)
+    from probesift.sources.reports import write_report_csv
+    write_report_csv(out.drop("stop_reason"), run_folder(spark, "selection_reports"), partition_by="report_kind")
+    return out

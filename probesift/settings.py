@@ -55,6 +55,11 @@ class LearnerSettings:
     seed: int = 42
     max_bins: int = 32
     positive_weight: float = 1.0
+    #: Smallest number of rows in a tree node.  Boosting libraries commonly
+    #: require a leaf's log-loss hessian sum to reach 1, which takes about 4
+    #: rows at p = 0.5 and 20 or more once predictions are confident; Spark
+    #: expresses the same guard against tiny leaves as a row count.
+    min_node_rows: int = 20
     #: Memory for split statistics per tree level; a larger budget evaluates
     #: more nodes per pass, so each tree takes fewer Spark jobs.
     memory_mb: int = 1024
