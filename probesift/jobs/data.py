@@ -113,6 +113,119 @@ SELECT dataset, LineID AS lineid, copies_ AS copies FROM (
 """
 
 
+# Reference SQL: the training table typed by the standard dictionary, whose feature
+# lists it spells out (categoricals and numericals of the subscriber tables).
+TYPED_TRAIN_SQL = """
+WITH t AS (SELECT LineID AS lineid,
+  CAST(Age AS DOUBLE) AS age, Zip AS zip, Plan_Type AS plan_type, Plan AS plan,
+  CAST(TenureMonths AS DOUBLE) AS tenuremonths, MonthlyFee AS monthlyfee, DataGb AS datagb,
+  CAST(VoiceMin AS DOUBLE) AS voicemin, RoamingEur AS roamingeur, CAST(DroppedCalls AS DOUBLE) AS droppedcalls,
+  CAST(SupportTickets AS DOUBLE) AS supporttickets, Tier AS tier, Channel AS channel, Device AS device,
+  Region AS region, CAST(NationCode AS VARCHAR) AS nationcode, TRY_CAST(trim(Spend) AS DOUBLE) AS spend,
+  Payment AS payment, CAST(LatePayments AS DOUBLE) AS latepayments, CAST(ContractMonths AS VARCHAR) AS contractmonths,
+  Churn AS churn
+  FROM subscriber_train)
+"""
+
+# Reference SQL: categorical columns as text.
+CAST_CATEGORICAL_SQL = TYPED_TRAIN_SQL + """
+SELECT lineid, zip, plan_type, plan, tier, channel, device, region, nationcode, payment, contractmonths FROM t
+"""
+
+# Reference SQL: numerical columns as double.
+CAST_NUMERICAL_SQL = TYPED_TRAIN_SQL + """
+SELECT lineid, age, tenuremonths, monthlyfee, datagb, voicemin, roamingeur, droppedcalls, supporttickets, spend,
+       latepayments FROM t
+"""
+
+# Reference SQL: fill values of numerical features.
+NUMERIC_IMPUTATION_VALUES_SQL = TYPED_TRAIN_SQL + """,
+l AS (SELECT unnest(['age','tenuremonths','monthlyfee','datagb','voicemin','roamingeur','droppedcalls',
+                     'supporttickets','spend','latepayments']) AS feature,
+             unnest([age, tenuremonths, monthlyfee, datagb, voicemin, roamingeur, droppedcalls, supporttickets,
+                     spend, latepayments]) AS v FROM t)
+SELECT feature, count(*) FILTER (WHERE v IS NULL OR isnan(v)) AS missing_rows,
+       coalesce(avg(v) FILTER (WHERE v IS NOT NULL AND NOT isnan(v)), 0.0) AS fill_value
+FROM l GROUP BY feature
+"""
+
+# Reference SQL: univariate ROC AUC of each numerical feature.
+UNIVARIATE_AUC_SCREEN_SQL = TYPED_TRAIN_SQL + """,
+l AS (SELECT unnest(['age','tenuremonths','monthlyfee','datagb','voicemin','roamingeur','droppedcalls',
+                     'supporttickets','spend','latepayments']) AS feature,
+             unnest([age, tenuremonths, monthlyfee, datagb, voicemin, roamingeur, droppedcalls, supporttickets,
+                     spend, latepayments]) AS s, churn AS y FROM t),
+g AS (SELECT feature, s, sum(CASE WHEN y = 1 THEN 1 ELSE 0 END) AS p, sum(CASE WHEN y = 1 THEN 0 ELSE 1 END) AS n
+      FROM l WHERE s IS NOT NULL AND NOT isnan(s) AND y IS NOT NULL GROUP BY feature, s),
+c AS (SELECT *, sum(n) OVER (PARTITION BY feature ORDER BY s ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS lo,
+             sum(p) OVER (PARTITION BY feature) AS tp, sum(n) OVER (PARTITION BY feature) AS tn FROM g),
+a AS (SELECT feature, CAST(sum(p + n) AS BIGINT) AS rows_used,
+             CASE WHEN max(tp) > 0 AND max(tn) > 0
+                  THEN sum(p * (coalesce(lo, 0) + n / 2.0)) / (max(tp) * max(tn)) END AS auc
+      FROM c GROUP BY feature)
+SELECT feature, rows_used, auc, greatest(auc, 1 - auc) AS auc_abs FROM a
+"""
+
+# Reference SQL: categorical levels with churn rate.
+CATEGORICAL_LEVEL_PROFILE_SQL = TYPED_TRAIN_SQL + """,
+l AS (SELECT unnest(['zip','plan_type','plan','tier','channel','device','region','nationcode','payment',
+                     'contractmonths']) AS feature,
+             unnest([zip, plan_type, plan, tier, channel, device, region, nationcode, payment, contractmonths]) AS v,
+             churn FROM t WHERE churn IS NOT NULL)
+SELECT feature, coalesce(v, 'missing(NA)') AS level, count(*) AS rows, count(*) FILTER (WHERE churn = 1) AS positives,
+       count(*) FILTER (WHERE churn = 1) / count(*) AS churn_rate
+FROM l GROUP BY ALL
+"""
+
+# Reference SQL: training levels per categorical against a limit of 50.
+LEVEL_LIMIT_GUARD_SQL = TYPED_TRAIN_SQL + """,
+l AS (SELECT unnest(['zip','plan_type','plan','tier','channel','device','region','nationcode','payment',
+                     'contractmonths']) AS feature,
+             unnest([zip, plan_type, plan, tier, channel, device, region, nationcode, payment, contractmonths]) AS v
+      FROM t)
+SELECT feature, count(DISTINCT v) + max(CASE WHEN v IS NULL THEN 1 ELSE 0 END) AS levels,
+       count(DISTINCT v) + max(CASE WHEN v IS NULL THEN 1 ELSE 0 END) > 50 AS over_limit
+FROM l GROUP BY feature
+"""
+
+# Reference SQL: validation levels never seen in training.
+UNSEEN_VALIDATION_LEVELS_SQL = """
+WITH tv AS (SELECT unnest(['zip','plan_type','plan','tier','channel','device','region','nationcode','payment',
+                           'contractmonths']) AS feature,
+                   unnest([Zip, Plan_Type, Plan, Tier, Channel, Device, Region, CAST(NationCode AS VARCHAR), Payment,
+                           CAST(ContractMonths AS VARCHAR)]) AS v FROM subscriber_train),
+vv AS (SELECT unnest(['zip','plan_type','plan','tier','channel','device','region','nationcode','payment',
+                      'contractmonths']) AS feature,
+              unnest([Zip, Plan_Type, Plan, Tier, Channel, Device, Region, CAST(NationCode AS VARCHAR), Payment,
+                      CAST(ContractMonths AS VARCHAR)]) AS v FROM subscriber_valid)
+SELECT feature, v AS level, count(*) AS valid_rows FROM vv
+WHERE v IS NOT NULL AND NOT EXISTS (SELECT 1 FROM tv WHERE tv.feature = vv.feature AND tv.v = vv.v)
+GROUP BY ALL
+"""
+
+# Reference SQL: levels differing only in case, spaces or Unicode form.
+LEVEL_SPELLING_VARIANTS_SQL = TYPED_TRAIN_SQL + """,
+l AS (SELECT unnest(['zip','plan_type','plan','tier','channel','device','region','nationcode','payment',
+                     'contractmonths']) AS feature,
+             unnest([zip, plan_type, plan, tier, channel, device, region, nationcode, payment, contractmonths]) AS v
+      FROM t),
+g AS (SELECT feature, v, count(*) AS k FROM l WHERE v IS NOT NULL GROUP BY ALL)
+SELECT feature, lower(nfc_normalize(trim(v))) AS canonical, list_sort(list(v)) AS variants, sum(k) AS rows
+FROM g GROUP BY feature, canonical HAVING count(*) >= 2
+"""
+
+# Reference SQL: dictionary names against the training columns.
+DICTIONARY_COVERAGE_SQL = """
+WITH d AS (SELECT lower(FEATURE) AS name,
+                  CASE WHEN USED AND TYPE = 'Categorical' THEN 'categorical'
+                       WHEN USED AND TYPE = 'Numerical' THEN 'numerical' ELSE 'ignored' END AS role
+           FROM feature_dictionary),
+c AS (SELECT lower(column_name) AS name FROM (DESCRIBE subscriber_train))
+SELECT coalesce(d.name, c.name) AS name, d.name IS NOT NULL AS in_dictionary, c.name IS NOT NULL AS in_data, d.role
+FROM d FULL OUTER JOIN c ON d.name = c.name
+"""
+
+
 def _train_valid(spark, data_dir):
     return common.train(spark, data_dir), common.valid(spark, data_dir)
 

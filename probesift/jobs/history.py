@@ -74,6 +74,146 @@ GROUP BY r.run_id, r.round
 """
 
 
+# Reference SQL: the dictionary's feature entries present in the training table.
+ENTRIES_SQL = """,
+entries AS (SELECT lower(FEATURE) AS f FROM feature_dictionary
+            WHERE USED AND TYPE IN ('Categorical', 'Numerical')
+              AND lower(FEATURE) IN (SELECT lower(column_name) FROM (DESCRIBE subscriber_train))),
+fg AS (SELECT run_id, round, split_part(variable, '.', 1) AS feature, sum(coalesce(ri, 0)) AS gain
+       FROM elems GROUP BY ALL)
+"""
+
+# Reference SQL: summed level importance below the probe's.
+DROP_SUMMED_SQL = CURRENT_REPORTS_SQL + ENTRIES_SQL + """
+SELECT f.run_id, f.round, f.feature, f.gain FROM fg f
+JOIN fg p ON p.run_id = f.run_id AND p.round = f.round AND p.feature = 'random_variable'
+WHERE f.gain < p.gain
+"""
+
+# Reference SQL: active features no importance element names.
+DROP_UNUSED_SQL = CURRENT_REPORTS_SQL + ENTRIES_SQL + """
+SELECT r.run_id, r.round, e.f AS feature FROM rounds r, entries e
+WHERE NOT list_contains(coalesce(r.vars_removed, []::VARCHAR[]), e.f)
+  AND NOT EXISTS (SELECT 1 FROM (SELECT unnest(r.varimp) AS x) v
+                  WHERE v.x.variable = e.f OR starts_with(v.x.variable, e.f || '.'))
+"""
+
+# Reference SQL: each run's stopping rule replayed.
+ELIMINATION_OUTCOME_SQL = CURRENT_REPORTS_SQL + ENTRIES_SQL + """,
+info AS (SELECT r.run_id, r.round, r.auc_train, r.vars_removed, p.ppos IS NOT NULL AS has_probe,
+                (SELECT count(*) FROM cand c WHERE c.run_id = r.run_id AND c.round = r.round) AS ncand
+         FROM rounds r LEFT JOIN probe p USING (run_id, round)),
+last AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY run_id ORDER BY round DESC) AS k FROM info)
+         WHERE k = 1),
+fin AS (SELECT l.run_id, coalesce(
+          (SELECT x.vars_removed FROM rounds x WHERE x.run_id = l.run_id AND x.auc_train >= 0.85
+           ORDER BY x.round DESC LIMIT 1),
+          (SELECT x.vars_removed FROM rounds x WHERE x.run_id = l.run_id AND x.round = 0),
+          []::VARCHAR[]) AS rem FROM last l)
+SELECT l.run_id, CAST((SELECT count(*) FROM rounds x WHERE x.run_id = l.run_id) AS INTEGER) AS fits,
+       CAST(l.round AS INTEGER) AS last_round,
+       CASE WHEN NOT l.has_probe THEN 'probe_unused' WHEN l.auc_train < 0.85 THEN 'below_limit'
+            WHEN l.ncand = 0 THEN 'no_candidates' ELSE 'incomplete' END AS stop_reason,
+       coalesce((SELECT list(f ORDER BY f) FROM entries WHERE NOT list_contains(fin.rem, f)), []::VARCHAR[]) AS selected
+FROM last l JOIN fin USING (run_id)
+"""
+
+# Reference SQL: per-policy removals in each run's last round.
+REMOVAL_POLICY_COMPARISON_SQL = CURRENT_REPORTS_SQL + ENTRIES_SQL + """,
+last AS (SELECT run_id, max(round) AS round FROM rounds GROUP BY run_id)
+SELECT l.run_id, CAST(l.round AS INTEGER) AS round,
+  coalesce((SELECT list_sort(list(feature)) FROM cand c WHERE c.run_id = l.run_id AND c.round = l.round),
+           []::VARCHAR[]) AS any_level,
+  coalesce((SELECT list_sort(list_distinct(list(variable))) FROM below b
+            WHERE b.run_id = l.run_id AND b.round = l.round AND strpos(variable, '.') = 0), []::VARCHAR[]) AS plain_only,
+  coalesce((SELECT list_sort(list(f.feature)) FROM fg f
+            JOIN fg p ON p.run_id = f.run_id AND p.round = f.round AND p.feature = 'random_variable'
+            WHERE f.run_id = l.run_id AND f.round = l.round AND f.gain < p.gain), []::VARCHAR[]) AS summed
+FROM last l
+"""
+
+# Reference SQL: summed importance per model and feature, ranked.
+FEATURE_LEVEL_GAIN_SQL = """
+WITH cur AS (
+  SELECT * EXCLUDE (rn_) FROM (
+    SELECT *, row_number() OVER (PARTITION BY run_id, report_kind, model_index ORDER BY written_at DESC) AS rn_
+    FROM model_reports) WHERE rn_ = 1),
+e AS (SELECT run_id, report_kind, model_index, split_part(x.variable, '.', 1) AS feature,
+             coalesce(x.relative_importance, 0) AS ri
+      FROM (SELECT run_id, report_kind, model_index, unnest(varimp) AS x FROM cur)),
+g AS (SELECT run_id, report_kind, model_index, feature, sum(ri) AS gain, CAST(count(*) AS INTEGER) AS levels
+      FROM e GROUP BY ALL)
+SELECT *, CAST(row_number() OVER (PARTITION BY run_id, report_kind, model_index
+                                  ORDER BY gain DESC, feature = 'random_variable', feature) AS INTEGER) AS rank
+FROM g
+"""
+
+# Reference SQL: recomputed importance shares.
+IMPORTANCE_SHARES_SQL = """
+WITH cur AS (
+  SELECT * EXCLUDE (rn_) FROM (
+    SELECT *, row_number() OVER (PARTITION BY run_id, report_kind, model_index ORDER BY written_at DESC) AS rn_
+    FROM model_reports) WHERE rn_ = 1),
+e AS (SELECT run_id, report_kind, model_index, x.variable AS variable, x.relative_importance AS ri,
+             x.scaled_importance AS ss, x.percentage AS sp,
+             list_max([y.relative_importance FOR y IN varimp]) AS mx,
+             coalesce(list_sum([y.relative_importance FOR y IN varimp]), 0) AS sm
+      FROM (SELECT *, unnest(varimp) AS x FROM cur)),
+s AS (SELECT *, CASE WHEN mx <> 0 THEN ri / mx END AS scaled,
+             CASE WHEN mx <> 0 AND sm <> 0 THEN ri / sm END AS share FROM e)
+SELECT run_id, report_kind, model_index, variable, scaled, share,
+       coalesce(abs(scaled - ss) <= 1e-6 AND abs(share - sp) <= 1e-6, false) AS matches
+FROM s
+"""
+
+# Reference SQL: report rule violations.
+REPORT_CONSISTENCY_CHECK_SQL = """
+WITH cur AS (
+  SELECT * EXCLUDE (rn_) FROM (
+    SELECT *, row_number() OVER (PARTITION BY run_id, report_kind, model_index ORDER BY written_at DESC) AS rn_
+    FROM model_reports) WHERE rn_ = 1),
+c AS (SELECT *, [x.relative_importance FOR x IN varimp] AS ri, [x.percentage FOR x IN varimp] AS pc FROM cur),
+flags AS (
+  SELECT run_id, report_kind, model_index, unnest([
+    CASE WHEN ri IS DISTINCT FROM list_sort(ri, 'DESC', 'NULLS LAST') THEN 'varimp_order' END,
+    CASE WHEN len(varimp) > 0 AND abs(coalesce(list_sum(pc), 0) - 1) > 1e-6 THEN 'percentage_sum' END,
+    CASE WHEN deleted_col IS DISTINCT FROM '' THEN 'deleted_col' END,
+    CASE WHEN report_kind = 'variable_reduction' AND number_vars_removed IS DISTINCT FROM len(vars_removed)
+         THEN 'removed_count' END,
+    CASE WHEN report_kind = 'one_to_one' AND (model_index IS DISTINCT FROM number_vars_used
+              OR number_vars_used IS DISTINCT FROM len(vars_used) OR newvar_used IS DISTINCT FROM vars_used[-1])
+         THEN 'prefix' END,
+    CASE WHEN report_kind = 'one_to_one' AND model_index = 1 AND len(varimp) > 0 THEN 'prefix1_varimp' END
+  ]) AS chk FROM c)
+SELECT run_id, report_kind, model_index, chk AS "check" FROM flags WHERE chk IS NOT NULL
+"""
+
+# Reference SQL: best prefix of each logged forward curve.
+CURVE_BEST_PREFIX_SQL = """
+WITH cur AS (
+  SELECT * EXCLUDE (rn_) FROM (
+    SELECT *, row_number() OVER (PARTITION BY run_id, report_kind, model_index ORDER BY written_at DESC) AS rn_
+    FROM model_reports) WHERE rn_ = 1),
+c AS (SELECT * FROM cur WHERE report_kind = 'one_to_one'),
+agg AS (SELECT run_id, CAST(count(*) AS INTEGER) AS prefixes, max(auc_valid) AS best_auc_valid FROM c GROUP BY run_id),
+b AS (SELECT c.run_id, min(c.model_index) AS best_prefix FROM c JOIN agg USING (run_id)
+      WHERE c.auc_valid = agg.best_auc_valid GROUP BY c.run_id)
+SELECT agg.run_id, prefixes, CAST(b.best_prefix AS INTEGER) AS best_prefix, best_auc_valid,
+       (SELECT c.vars_used FROM c WHERE c.run_id = agg.run_id AND c.model_index = b.best_prefix) AS features,
+       (SELECT c.auc_valid FROM c WHERE c.run_id = agg.run_id ORDER BY c.model_index DESC LIMIT 1) AS full_auc_valid
+FROM agg LEFT JOIN b USING (run_id)
+"""
+
+# Reference SQL: importance lists unpacked per variable.
+REPORT_SCAN_SQL = """
+SELECT run_id, report_kind, model_index, written_at, CAST(i AS INTEGER) AS position, x.variable AS variable,
+       x.relative_importance AS relative_importance, x.scaled_importance AS scaled_importance,
+       x.percentage AS percentage, split_part(x.variable, '.', 1) AS feature,
+       CASE WHEN strpos(x.variable, '.') > 0 THEN substr(x.variable, strpos(x.variable, '.') + 1) END AS level
+FROM (SELECT *, unnest(varimp) AS x, generate_subscripts(varimp, 1) AS i FROM model_reports)
+"""
+
+
 def below_probe(spark: SparkSession, data_dir: str) -> DataFrame:
     """Variables ranked strictly below the probe in every logged elimination round."""
     return H.below_probe(common.reports(spark, data_dir))

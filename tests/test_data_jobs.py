@@ -23,3 +23,52 @@ CASES = [
 def test_data_job_matches_sql(spark, data_root, folder, name, job, sql):
     d = f"{data_root}/{folder}"
     assert_same(job(spark, d), d, sql)
+
+PROFILE_CASES = [
+    ("cast_categorical", J.cast_categorical, J.CAST_CATEGORICAL_SQL),
+    ("cast_numerical", J.cast_numerical, J.CAST_NUMERICAL_SQL),
+    ("numeric_imputation_values", J.numeric_imputation_values, J.NUMERIC_IMPUTATION_VALUES_SQL),
+    ("univariate_auc_screen", J.univariate_auc_screen, J.UNIVARIATE_AUC_SCREEN_SQL),
+    ("categorical_level_profile", J.categorical_level_profile, J.CATEGORICAL_LEVEL_PROFILE_SQL),
+    ("level_limit_guard", J.level_limit_guard, J.LEVEL_LIMIT_GUARD_SQL),
+    ("unseen_validation_levels", J.unseen_validation_levels, J.UNSEEN_VALIDATION_LEVELS_SQL),
+    ("level_spelling_variants", J.level_spelling_variants, J.LEVEL_SPELLING_VARIANTS_SQL),
+    ("dictionary_coverage", J.dictionary_coverage, J.DICTIONARY_COVERAGE_SQL),
+]
+
+
+# these reference queries spell out the standard dictionary's feature lists
+@pytest.mark.parametrize("name,job,sql", PROFILE_CASES, ids=[c[0] for c in PROFILE_CASES])
+@pytest.mark.parametrize("folder", ["sf0.01", "sf0.001"])
+def test_profile_job_matches_sql(spark, data_root, folder, name, job, sql):
+    d = f"{data_root}/{folder}"
+    assert_same(job(spark, d), d, sql)
+
+
+def test_missing_value_profile_by_brute_force(spark, data_root):
+    import math
+
+    import pandas as pd
+
+    d = f"{data_root}/odd"
+    got = {(r.dataset, r.column): r for r in J.missing_value_profile(spark, d).collect()}
+    for name, table in (("train", "subscriber_train"), ("valid", "subscriber_valid")):
+        pdf = pd.read_parquet(f"{d}/{table}.parquet")
+        for col in pdf.columns:
+            r = got[(name, col.lower())]
+            s = pdf[col]
+            assert r.rows == len(s)
+            vals = list(s)
+            is_str = s.dtype == object and any(isinstance(v, str) for v in vals)
+            floats = [v for v in vals if isinstance(v, float)]
+            nulls = sum(1 for v in vals if v is None or (v is pd.NaT) or (isinstance(v, float) and math.isnan(v) and s.dtype == object))
+            if s.dtype != object and s.dtype.kind == "f":
+                # pandas shows NULL and NaN alike for float columns; together they match
+                assert r.nulls + r.nans == int(s.isna().sum())
+            elif s.dtype.kind in "iub" or str(s.dtype).startswith(("Int", "boolean")):
+                assert r.nulls == int(s.isna().sum())
+            if is_str:
+                assert r.empty == sum(1 for v in vals if isinstance(v, str) and v.strip() == "")
+                assert r.placeholder == sum(1 for v in vals if isinstance(v, str) and v.strip().lower() == "n/a")
+                assert r.sentinel == sum(1 for v in vals if isinstance(v, str) and v.strip() == "-987654321")
+            del floats, nulls

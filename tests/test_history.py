@@ -18,3 +18,22 @@ CASES = [
 def test_history_job_matches_sql(spark, data_root, folder, name, job, sql):
     d = f"{data_root}/{folder}"
     assert_same(job(spark, d), d, sql)
+
+MORE = [
+    ("drop_summed", J.drop_summed, J.DROP_SUMMED_SQL),
+    ("drop_unused", J.drop_unused, J.DROP_UNUSED_SQL),
+    ("elimination_outcome", J.elimination_outcome, J.ELIMINATION_OUTCOME_SQL),
+    ("removal_policy_comparison", J.removal_policy_comparison, J.REMOVAL_POLICY_COMPARISON_SQL),
+    ("feature_level_gain", J.feature_level_gain, J.FEATURE_LEVEL_GAIN_SQL),
+    ("importance_shares", J.importance_shares, J.IMPORTANCE_SHARES_SQL),
+    ("report_consistency_check", J.report_consistency_check, J.REPORT_CONSISTENCY_CHECK_SQL),
+    ("curve_best_prefix", J.curve_best_prefix, J.CURVE_BEST_PREFIX_SQL),
+    ("report_scan", J.report_scan, J.REPORT_SCAN_SQL),
+]
+
+
+@pytest.mark.parametrize("name,job,sql", MORE, ids=[c[0] for c in MORE])
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_more_history_jobs_match_sql(spark, data_root, folder, name, job, sql):
+    d = f"{data_root}/{folder}"
+    assert_same(job(spark, d), d, sql)
