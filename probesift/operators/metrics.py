@@ -21,6 +21,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from probesift.settings import shared_dir
+
 DEFAULT_BUCKETS = 256
 
 
@@ -35,7 +37,13 @@ def score_groups(df: DataFrame, keys: list[str], score: Column, label: Column) -
 
 
 def running_counts(groups: DataFrame, keys: list[str], buckets: int = DEFAULT_BUCKETS) -> DataFrame:
-    """Add ``cp``, ``cn`` (counts at or above the score) and totals ``tot_p``, ``tot_n``."""
+    """Add ``cp``, ``cn`` (counts at or above the score) and totals ``tot_p``, ``tot_n``.
+
+    ``groups`` is read three times (bounds, bucket totals, running sums), so
+    callers with large inputs should materialise it first.  The bounds table
+    has one row per key and the offsets table ``buckets`` rows per key, so
+    both are broadcast.
+    """
     probs = [i / buckets for i in range(1, buckets)]
     cuts = (F.percentile_approx("score", probs, 10 * buckets) if probs
             else F.array().cast("array<double>"))
@@ -45,7 +53,7 @@ def running_counts(groups: DataFrame, keys: list[str], buckets: int = DEFAULT_BU
         F.sum("n").alias("tot_n"),
     )
     # bucket 0 holds the highest scores, so ascending bucket order is descending score order
-    g = groups.join(bounds, keys).withColumn(
+    g = groups.join(F.broadcast(bounds), keys).withColumn(
         "_bucket", F.size(F.filter("_bounds", lambda b: b > F.col("score")))
     ).drop("_bounds")
     totals = g.groupBy(*keys, "_bucket").agg(F.sum("p").alias("_bp"), F.sum("n").alias("_bn"))
@@ -58,7 +66,7 @@ def running_counts(groups: DataFrame, keys: list[str], buckets: int = DEFAULT_BU
     within = (Window.partitionBy(*keys, "_bucket").orderBy(F.col("score").desc())
               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     return (
-        g.join(offsets, keys + ["_bucket"])
+        g.join(F.broadcast(offsets), keys + ["_bucket"])
         .withColumn("cp", F.col("_op") + F.sum("p").over(within))
         .withColumn("cn", F.col("_on") + F.sum("n").over(within))
         .drop("_op", "_on", "_bucket")
@@ -76,10 +84,32 @@ def _pr_term() -> Column:
     return F.try_divide(F.col("p"), F.col("tot_p")) * (prec + prev) / 2.0
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Checkpoint ``df`` into the session's checkpoint folder when one is set.
+
+    Reliable checkpoints survive executor loss and cut the lineage, so later
+    reads of the table do not recompute the scan and aggregation behind it.
+    """
+    spark = df.sparkSession
+    if spark.sparkContext.getCheckpointDir() is None:
+        if not spark.conf.get("spark.checkpoint.dir", None):
+            return df
+        shared_dir(spark)
+    return df.checkpoint(eager=True)
+
+
 def binary_metrics(df: DataFrame, keys: list[str], score: Column, label: Column,
-                   buckets: int = DEFAULT_BUCKETS) -> DataFrame:
-    """One row per key: ``rows_used, auc, pr_auc`` (exact; ties count half)."""
-    run = running_counts(score_groups(df, keys, score, label), keys, buckets)
+                   buckets: int = DEFAULT_BUCKETS, checkpoint: bool = True) -> DataFrame:
+    """One row per key: ``rows_used, auc, pr_auc`` (exact; ties count half).
+
+    The per-score counts are computed once and checkpointed (when the session
+    has a checkpoint folder), since the bucketed running sums read them three
+    times.
+    """
+    groups = score_groups(df, keys, score, label)
+    if checkpoint:
+        groups = materialize(groups)
+    run = running_counts(groups, keys, buckets)
     valid = (F.col("tot_p") > 0) & (F.col("tot_n") > 0)
     agg = run.groupBy(*keys).agg(
         F.sum(F.col("p") + F.col("n")).alias("rows_used"),
