@@ -146,9 +146,15 @@ def approx_roc_auc(df: DataFrame, keys: list[str], score: Column, label: Column,
     span = F.col("_hi") - F.col("_lo")
     b = F.when(span > 0, F.least(F.floor((F.col("score") - F.col("_lo")) / span * bins), F.lit(bins - 1))).otherwise(0)
     pos = (F.col("label") == 1).cast("long")
-    counts = (kept.join(rng, keys).groupBy(*keys, b.alias("score"))
+    counts = (kept.join(F.broadcast(rng), keys).groupBy(*keys, b.alias("score"))
               .agg(F.sum(pos).alias("p"), F.sum(1 - pos).alias("n")))
-    run = running_counts(counts, keys, buckets=1)
+    # at most ``bins`` rows per key, so one window per key is bounded
+    w = Window.partitionBy(*keys).orderBy(F.col("score").desc())
+    run = (counts
+           .withColumn("cp", F.sum("p").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+           .withColumn("cn", F.sum("n").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+           .withColumn("tot_p", F.sum("p").over(Window.partitionBy(*keys)))
+           .withColumn("tot_n", F.sum("n").over(Window.partitionBy(*keys))))
     valid = (F.col("tot_p") > 0) & (F.col("tot_n") > 0)
     agg = run.groupBy(*keys).agg(
         F.sum(F.col("p") + F.col("n")).alias("rows_used"),
