@@ -226,6 +226,65 @@ FROM d FULL OUTER JOIN c ON d.name = c.name
 """
 
 
+# The subscriber tables' columns, in table order (the reference queries below spell them out).
+SUBSCRIBER_COLUMNS = [
+    "LineID", "AccountID", "SnapshotMonth", "LoadedAt", "Age", "Zip", "Plan", "Plan_Type", "TenureMonths",
+    "MonthlyFee", "DataGb", "VoiceMin", "SmsCount", "RoamingEur", "DroppedCalls", "SupportTickets", "TicketNote",
+    "Vip", "Tier", "Channel", "Device", "Region", "NationCode", "Spend", "Payment", "LatePayments",
+    "ContractMonths", "PriorScore", "SignupDate", "Churn",
+]
+# Typing of the standard dictionary's features, as DuckDB expressions.
+_TYPED = {
+    "Age": "CAST(Age AS DOUBLE)", "TenureMonths": "CAST(TenureMonths AS DOUBLE)",
+    "VoiceMin": "CAST(VoiceMin AS DOUBLE)", "DroppedCalls": "CAST(DroppedCalls AS DOUBLE)",
+    "SupportTickets": "CAST(SupportTickets AS DOUBLE)", "LatePayments": "CAST(LatePayments AS DOUBLE)",
+    "Spend": "TRY_CAST(trim(Spend) AS DOUBLE)", "NationCode": "CAST(NationCode AS VARCHAR)",
+    "ContractMonths": "CAST(ContractMonths AS VARCHAR)",
+}
+
+# Reference SQL: training rows with lowercased column names.
+LOWERCASE_COLUMNS_SQL = "SELECT " + ", ".join(f'"{c}" AS {c.lower()}' for c in SUBSCRIBER_COLUMNS) + \
+    " FROM subscriber_train"
+
+# Reference SQL: both tables typed by the standard dictionary.
+PREPARE_DATASET_SQL = " UNION ALL ".join(
+    f"SELECT '{name}' AS dataset, " + ", ".join(f"{_TYPED.get(c, chr(34) + c + chr(34))} AS {c.lower()}"
+                                               for c in SUBSCRIBER_COLUMNS) + f" FROM {table}"
+    for name, table in (("train", "subscriber_train"), ("valid", "subscriber_valid")))
+
+# Reference SQL: columns the model ignores, in table order.
+IGNORED_COLUMNS_SQL = """
+SELECT CAST(ordinal_position AS INTEGER) AS position, lower(column_name) AS "column"
+FROM information_schema.columns
+WHERE table_name = 'subscriber_train'
+  AND lower(column_name) NOT IN (SELECT lower(FEATURE) FROM feature_dictionary
+                                 WHERE USED AND TYPE IN ('Categorical', 'Numerical'))
+"""
+
+# Reference SQL: the dictionary with roles and presence in the data.
+DICTIONARY_LOAD_SQL = """
+SELECT pos, lower(FEATURE) AS feature, coalesce(USED, false) AS used, TYPE AS type, MISSING AS missing,
+       CASE WHEN USED AND TYPE = 'Categorical' THEN 'categorical'
+            WHEN USED AND TYPE = 'Numerical' THEN 'numerical' ELSE 'ignored' END AS role,
+       lower(FEATURE) IN (SELECT lower(column_name) FROM information_schema.columns
+                          WHERE table_name = 'subscriber_train') AS present
+FROM feature_dictionary
+"""
+
+# Reference SQL: ROC AUC of the keyed probe against churn.
+PROBE_LEAKAGE_CHECK_SQL = ROC_AUC_SQL.replace(
+    "SELECT 'train' AS dataset, PriorScore AS s, Churn AS y FROM subscriber_train",
+    f"SELECT 'train' AS dataset, {UNIFORM_SQL.format(salt='probe')} AS s, Churn AS y FROM subscriber_train",
+).replace(
+    "UNION ALL SELECT 'valid', PriorScore, Churn FROM subscriber_valid",
+    f"UNION ALL SELECT 'valid', {UNIFORM_SQL.format(salt='probe')}, Churn FROM subscriber_valid",
+).replace(
+    "SELECT dataset, CAST(sum(p + n) AS BIGINT) AS rows_used,",
+    "SELECT dataset, CAST(sum(p + n) AS BIGINT) AS rows_used_,",
+)
+PROBE_LEAKAGE_CHECK_SQL = f"SELECT dataset, auc, abs(auc - 0.5) > 0.05 AS leaky FROM ({PROBE_LEAKAGE_CHECK_SQL})"
+
+
 def _train_valid(spark, data_dir):
     return common.train(spark, data_dir), common.valid(spark, data_dir)
 

@@ -214,6 +214,56 @@ FROM (SELECT *, unnest(varimp) AS x, generate_subscripts(varimp, 1) AS i FROM mo
 """
 
 
+# Reference SQL: each unfinished run's resume point.
+ELIMINATION_RESUME_SQL = CURRENT_REPORTS_SQL + ENTRIES_SQL + """,
+info AS (SELECT r.run_id, r.round, r.auc_train, r.vars_removed, p.ppos IS NOT NULL AS has_probe,
+                coalesce((SELECT list_sort(list(feature)) FROM cand c WHERE c.run_id = r.run_id AND c.round = r.round),
+                         []::VARCHAR[]) AS cands
+         FROM rounds r LEFT JOIN probe p USING (run_id, round)),
+last AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY run_id ORDER BY round DESC) AS k FROM info)
+         WHERE k = 1)
+SELECT run_id, CAST(round + 1 AS INTEGER) AS next_round, cands AS new_removals,
+       coalesce((SELECT list(f ORDER BY f) FROM entries
+                 WHERE NOT list_contains(coalesce(l.vars_removed, []::VARCHAR[]), f)
+                   AND NOT list_contains(l.cands, f)), []::VARCHAR[]) AS active
+FROM last l WHERE has_probe AND auc_train >= 0.85 AND len(cands) > 0
+"""
+
+# Reference SQL: removal frequency per feature entry across runs.
+FEATURE_REMOVAL_FREQUENCY_SQL = CURRENT_REPORTS_SQL + ENTRIES_SQL + """,
+removed AS (SELECT c.run_id, c.round, c.feature FROM cand c
+            WHERE EXISTS (SELECT 1 FROM rounds n WHERE n.run_id = c.run_id AND n.round = c.round + 1)),
+act AS (SELECT e.f AS feature, count(DISTINCT r.run_id) AS runs_active FROM rounds r, entries e
+        WHERE r.round = 0 AND NOT list_contains(coalesce(r.vars_removed, []::VARCHAR[]), e.f) GROUP BY e.f),
+rem AS (SELECT feature, count(DISTINCT run_id) AS runs_removed, avg(round) AS mean_round FROM removed GROUP BY feature)
+SELECT e.f AS feature, coalesce(runs_active, 0) AS runs_active, coalesce(runs_removed, 0) AS runs_removed,
+       CASE WHEN coalesce(runs_active, 0) > 0 THEN coalesce(runs_removed, 0) / runs_active END AS removal_rate,
+       mean_round
+FROM entries e LEFT JOIN act ON act.feature = e.f LEFT JOIN rem ON rem.feature = e.f
+"""
+
+# Reference SQL: one summary row per run.
+RUN_SUMMARY_SQL = CURRENT_REPORTS_SQL + ENTRIES_SQL + """,
+info AS (SELECT r.run_id, r.round, r.auc_train, p.ppos IS NOT NULL AS has_probe,
+                (SELECT count(*) FROM cand c WHERE c.run_id = r.run_id AND c.round = r.round) AS ncand
+         FROM rounds r LEFT JOIN probe p USING (run_id, round)),
+last AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY run_id ORDER BY round DESC) AS k FROM info)
+         WHERE k = 1),
+s AS (SELECT run_id, arg_min(project, written_at) AS project, min(written_at) AS started_at,
+             max(written_at) AS finished_at,
+             max(auc_valid) FILTER (WHERE report_kind = 'complete') AS complete_auc_valid,
+             CAST(count(*) FILTER (WHERE report_kind = 'one_to_one') AS INTEGER) AS curve_models,
+             CAST(count(*) FILTER (WHERE report_kind = 'variable_reduction') AS INTEGER) AS rounds
+      FROM cur GROUP BY run_id)
+SELECT s.run_id, s.project, s.started_at, s.finished_at, s.complete_auc_valid, s.curve_models, s.rounds,
+       l.auc_train AS final_auc_train,
+       CASE WHEN l.run_id IS NULL THEN NULL WHEN NOT l.has_probe THEN 'probe_unused'
+            WHEN l.auc_train < 0.85 THEN 'below_limit' WHEN l.ncand = 0 THEN 'no_candidates'
+            ELSE 'incomplete' END AS stop_reason
+FROM s LEFT JOIN last l USING (run_id)
+"""
+
+
 def below_probe(spark: SparkSession, data_dir: str) -> DataFrame:
     """Variables ranked strictly below the probe in every logged elimination round."""
     return H.below_probe(common.reports(spark, data_dir))

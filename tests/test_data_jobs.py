@@ -72,3 +72,38 @@ def test_missing_value_profile_by_brute_force(spark, data_root):
                 assert r.placeholder == sum(1 for v in vals if isinstance(v, str) and v.strip().lower() == "n/a")
                 assert r.sentinel == sum(1 for v in vals if isinstance(v, str) and v.strip() == "-987654321")
             del floats, nulls
+
+TYPING_CASES = [
+    ("lowercase_columns", J.lowercase_columns, J.LOWERCASE_COLUMNS_SQL),
+    ("prepare_dataset", J.prepare_dataset, J.PREPARE_DATASET_SQL),
+    ("ignored_columns", J.ignored_columns, J.IGNORED_COLUMNS_SQL),
+    ("dictionary_load", J.dictionary_load, J.DICTIONARY_LOAD_SQL),
+    ("probe_leakage_check", J.probe_leakage_check, J.PROBE_LEAKAGE_CHECK_SQL),
+]
+
+
+@pytest.mark.parametrize("name,job,sql", TYPING_CASES, ids=[c[0] for c in TYPING_CASES])
+@pytest.mark.parametrize("folder", ["sf0.01", "sf0.001"])
+def test_typing_job_matches_sql(spark, data_root, folder, name, job, sql):
+    d = f"{data_root}/{folder}"
+    assert_same(job(spark, d), d, sql)
+
+
+def test_feature_counts_match_sql(spark, data_root):
+    from probesift.jobs import ranking as R
+    d = f"{data_root}/sf0.01"
+    assert_same(R.feature_counts(spark, d), d, R.FEATURE_COUNTS_SQL)
+
+
+def test_encode_features_match_levels(spark, data_root):
+    from probesift.jobs import model as M
+    from tests.oracle import duck
+    d = f"{data_root}/sf0.01"
+    got = M.encode_features(spark, d).collect()
+    assert sorted(r.slot for r in got) == list(range(len(got)))
+    cats, _ = duck(d, J.CATEGORICAL_LEVEL_PROFILE_SQL.replace("WHERE churn IS NOT NULL", ""))
+    want_cat = {(f, lv) for f, lv, *_ in cats}
+    nums, _ = duck(d, J.NUMERIC_IMPUTATION_VALUES_SQL)
+    want = want_cat | {(f, None) for f, *_ in nums} | {(f, "missing(NA)") for f, m, _ in nums if m > 0}
+    assert {(r.feature, r.level) for r in got} == want
+    assert all(r.variable == (r.feature if r.level is None else f"{r.feature}.{r.level}") for r in got)

@@ -37,3 +37,16 @@ MORE = [
 def test_more_history_jobs_match_sql(spark, data_root, folder, name, job, sql):
     d = f"{data_root}/{folder}"
     assert_same(job(spark, d), d, sql)
+
+RUNS = [
+    ("elimination_resume", J.elimination_resume, J.ELIMINATION_RESUME_SQL),
+    ("feature_removal_frequency", J.feature_removal_frequency, J.FEATURE_REMOVAL_FREQUENCY_SQL),
+    ("run_summary", J.run_summary, J.RUN_SUMMARY_SQL),
+]
+
+
+@pytest.mark.parametrize("name,job,sql", RUNS, ids=[c[0] for c in RUNS])
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_run_level_jobs_match_sql(spark, data_root, folder, name, job, sql):
+    d = f"{data_root}/{folder}"
+    assert_same(job(spark, d), d, sql)
