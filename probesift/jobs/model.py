@@ -116,19 +116,21 @@ def variable_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     return MD.importance_frame(spark, fitted)
 
 
-def elimination_round(spark: SparkSession, data_dir: str) -> DataFrame:
+def elimination_round(spark: SparkSession, data_dir: str,
+                      settings: LearnerSettings = LearnerSettings()) -> DataFrame:
     """Round 0 of probe elimination: every feature plus the probe, appended to the report."""
     inp = model_inputs(spark, data_dir, with_probe=True)
-    res = EL.probe_elimination(inp.data, inp.roles, inp.ignored, inp.width, max_rounds=1,
+    res = EL.probe_elimination(inp.data, inp.roles, inp.ignored, inp.width, settings, max_rounds=1,
                                report_path=run_folder(spark, "variable_reduction"))
     return res.report.select("auc_train", "auc_valid", "prauc_train", "prauc_valid", "deleted_col", "varimp",
                              "vars_removed", "number_vars_removed", "number_vars_used")
 
 
-def probe_elimination(spark: SparkSession, data_dir: str) -> DataFrame:
+def probe_elimination(spark: SparkSession, data_dir: str,
+                      settings: LearnerSettings = LearnerSettings()) -> DataFrame:
     """Probe elimination rounds until training AUC drops below 0.85 or nothing is below the probe."""
     inp = model_inputs(spark, data_dir, with_probe=True)
-    res = EL.probe_elimination(inp.data, inp.roles, inp.ignored, inp.width, limit=0.85,
+    res = EL.probe_elimination(inp.data, inp.roles, inp.ignored, inp.width, settings, limit=0.85,
                                report_path=run_folder(spark, "variable_reduction"))
     return res.report.select("round", "auc_train", "auc_valid", "prauc_train", "prauc_valid", "varimp",
                              "vars_removed", "number_vars_removed", "number_vars_used", "stop_reason")
@@ -142,11 +144,12 @@ def resolved_prefixes(spark: SparkSession, data_dir: str) -> list[tuple[int, lis
     return [(r.ranking_id, list(r.features)) for r in rows]
 
 
-def forward_curve(spark: SparkSession, data_dir: str, parallel_fits: int = 8) -> DataFrame:
+def forward_curve(spark: SparkSession, data_dir: str, parallel_fits: int = 8,
+                  settings: LearnerSettings = LearnerSettings()) -> DataFrame:
     """One fresh fit per prefix of every accepted ranking, written as the curve report."""
     inp = model_inputs(spark, data_dir, with_probe=False)
     width = inp.width
-    curve = C.forward_curve(inp.data, inp.roles, resolved_prefixes(spark, data_dir), width,
+    curve = C.forward_curve(inp.data, inp.roles, resolved_prefixes(spark, data_dir), width, settings,
                             parallel_fits=parallel_fits)
     from probesift.sources.reports import write_report_csv
     write_report_csv(curve.drop("written_at"), run_folder(spark, "model_one_to_one"))
@@ -201,7 +204,7 @@ REPORT_ROW_SCHEMA = T.StructType([
 
 
 def selection_run(spark: SparkSession, data_dir: str, with_curve: bool = False,
-                  project: str = "probesift") -> DataFrame:
+                  project: str = "probesift", settings: LearnerSettings = LearnerSettings()) -> DataFrame:
     """The whole selection: baseline, optionally the forward curve, then probe elimination.
 
     Returns every fitted model's report row, shaped like the report history
@@ -213,20 +216,20 @@ def selection_run(spark: SparkSession, data_dir: str, with_curve: bool = False,
 
     run_id = int(time.time() * 1000)
     rows = []
-    inp, fitted = baseline(spark, data_dir)
+    inp, fitted = baseline(spark, data_dir, settings)
     m = fitted.metrics
     rows.append((run_id, project, "complete", 0, datetime.now(timezone.utc), m["auc_train"], m["auc_valid"],
                  m["prauc_train"], m["prauc_valid"], "", [tuple(r) for r in fitted.varimp_rows()],
                  None, None, None, None, None, None))
     if with_curve:
-        curve = C.forward_curve(inp.data, inp.roles, resolved_prefixes(spark, data_dir), inp.width)
+        curve = C.forward_curve(inp.data, inp.roles, resolved_prefixes(spark, data_dir), inp.width, settings)
         for r in curve.collect():
             rows.append((run_id, project, "one_to_one", r.prefix_len, r.written_at, r.auc_train, r.auc_valid,
                          r.prauc_train, r.prauc_valid, "", [tuple(v) for v in r.varimp], r.newvar_used,
                          r.number_vars_used, list(r.vars_used), None, r.number_vars_removed, None))
     inp.data.unpersist()
     probe = model_inputs(spark, data_dir, with_probe=True)
-    res = EL.probe_elimination(probe.data, probe.roles, probe.ignored, probe.width)
+    res = EL.probe_elimination(probe.data, probe.roles, probe.ignored, probe.width, settings)
     for r in res.report.orderBy("round").collect():
         rows.append((run_id, project, "variable_reduction", r["round"], r.written_at, r.auc_train, r.auc_valid,
                      r.prauc_train, r.prauc_valid, "", [tuple(v) for v in r.varimp], None, r.number_vars_used,
