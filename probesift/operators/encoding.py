@@ -75,7 +75,27 @@ def variable_name(feature: str, level: str | None) -> str:
     return feature if level is None else f"{feature}.{level}"
 
 
-def fit_encoding(train: DataFrame, roles: FeatureRoles) -> tuple[Encoding, object, object]:
+#: Most levels a categorical may have before encoding refuses it: each level is
+#: a model variable, and the indexer keeps every level on the driver.
+MAX_LEVELS = 10_000
+
+
+def check_level_counts(train: DataFrame, categorical: list[str], max_levels: int = MAX_LEVELS) -> None:
+    """Fail, naming them, when categoricals have more than ``max_levels`` levels.
+
+    One pass of HyperLogLog sketches (a few kilobytes each) estimates every
+    column's distinct count before anything is collected.
+    """
+    if not categorical:
+        return
+    est = train.agg(*[F.approx_count_distinct(F.col(quote(c)), 0.05).alias(c) for c in categorical]).first()
+    over = sorted(c for c in categorical if est[c] > max_levels)
+    if over:
+        raise ValueError(f"categorical features with more than {max_levels} levels: {over}")
+
+
+def fit_encoding(train: DataFrame, roles: FeatureRoles,
+                 max_levels: int = MAX_LEVELS) -> tuple[Encoding, object, object]:
     """Learn fill values, indicator needs and categorical levels from training rows."""
     num = list(roles.numerical)
     fills, indicator = {}, []
@@ -87,6 +107,7 @@ def fit_encoding(train: DataFrame, roles: FeatureRoles) -> tuple[Encoding, objec
     cat = list(roles.categorical)
     indexer_model = encoder_model = None
     levels = {}
+    check_level_counts(train, cat, max_levels)
     if cat:
         filled = _fill_categoricals(train, cat)
         indexer_model = StringIndexer(

@@ -87,3 +87,11 @@ def test_curve_varimp_only_names_prefix_features(inputs):
     rows = C.forward_curve(data, roles, prefixes, 30, QUICK, parallel_fits=2).orderBy("prefix_len").collect()
     assert rows[0].varimp == [] and rows[0].number_vars_removed == 29
     assert {v.variable.split(".")[0] for v in rows[1].varimp} <= {"tenuremonths", "plan"}
+
+
+def test_too_many_levels_fail_by_name(spark):
+    from probesift.operators.dictionary import FeatureRoles
+    from probesift.operators.encoding import fit_encoding
+    df = spark.range(500).selectExpr("cast(id as string) AS wide", "cast(id % 3 as string) AS narrow")
+    with pytest.raises(ValueError, match="wide"):
+        fit_encoding(df, FeatureRoles(("wide", "narrow"), ()), max_levels=100)

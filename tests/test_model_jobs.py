@@ -23,3 +23,17 @@ def test_elimination_round_counts(spark, data_root):
     assert r.number_vars_removed == 10 and r.number_vars_used == 21
     assert r.vars_removed == ["lineid", "accountid", "snapshotmonth", "loadedat", "smscount", "ticketnote", "vip",
                               "priorscore", "signupdate", "churn"]
+
+
+def test_forward_curve_rows(spark, data_root):
+    from probesift.jobs import ranking as R
+    d = f"{data_root}/sf0.01"
+    want = {(r.ranking_id, r.prefix_len): list(r.features) for r in R.ranking_prefixes(spark, d).collect()}
+    rows = M.forward_curve(spark, d, parallel_fits=8, settings=QUICK).collect()
+    assert {(r.ranking_id, r.prefix_len) for r in rows} == set(want)
+    for r in rows:
+        assert list(r.vars_used) == want[(r.ranking_id, r.prefix_len)]
+        assert r.newvar_used == r.vars_used[-1] and r.number_vars_removed == 30 - r.prefix_len
+        assert {v.variable.split(".")[0] for v in r.varimp} <= set(r.vars_used)
+        if r.prefix_len == 1:
+            assert r.varimp == []
