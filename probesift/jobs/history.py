@@ -270,7 +270,7 @@ def below_probe(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def drop_any_level(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Features the original policy removes: any below-probe level drops the feature."""
+    """Features the default any-level policy removes: any below-probe level drops the feature."""
     return H.drop_any_level(common.reports(spark, data_dir))
 
 

@@ -2,8 +2,8 @@
 
 A dictionary has one row per column (``feature``, ``used``, ``type``, optional
 ``missing``), headers in any case.  An entry is a feature when ``used`` is true
-and ``type`` is exactly ``Categorical`` or ``Numerical``; other spellings are
-ignored on purpose, matching the original loader.  The dictionary describes
+and ``type`` is exactly ``Categorical`` or ``Numerical``; other spellings (``numerical``,
+``Numerical `` with a trailing space) are not features.  The dictionary describes
 columns, so it is as small as the table is wide, and reading it to the driver
 to build projections is bounded by the schema.
 """

@@ -1,7 +1,6 @@
 """Loop mechanics of probe elimination, with short tree ensembles to keep fits quick."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from probesift.operators import prepare as P
 from probesift.operators.dictionary import resolve_roles
