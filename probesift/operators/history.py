@@ -26,16 +26,22 @@ REPORT_COLUMNS = [
 DEFAULT_LIMIT = 0.85
 
 
-def current_reports(reports: DataFrame) -> DataFrame:
+def current_reports(reports: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """One row per key: the one with the latest ``written_at`` (exact repeats collapse).
 
     ``max`` over a struct led by ``written_at`` is a partial aggregate, so hot
-    keys are combined map-side before the shuffle.
+    keys are combined map-side before the shuffle.  With ``columns`` only those
+    columns ride along, so the scan reads nothing else.
     """
-    rest = [c for c in reports.columns if c not in KEY and c != "written_at"]
+    keep = reports.columns if columns is None else [c for c in reports.columns if c in set(columns)]
+    rest = [c for c in keep if c not in KEY and c != "written_at"]
     latest = reports.groupBy(*KEY).agg(F.max(F.struct("written_at", *rest)).alias("_r"))
     return latest.select(*KEY, "_r.written_at", *[F.col(f"_r.{c}").alias(c) for c in rest]).select(
-        *[c for c in reports.columns])
+        *[c for c in reports.columns if c in KEY or c == "written_at" or c in rest])
+
+
+#: Columns the elimination-round readers use.
+ROUND_COLUMNS = ["auc_train", "auc_valid", "number_vars_used", "varimp", "vars_removed"]
 
 
 def conflicting_keys(reports: DataFrame) -> DataFrame:
@@ -46,7 +52,7 @@ def conflicting_keys(reports: DataFrame) -> DataFrame:
 
 def rounds(reports: DataFrame) -> DataFrame:
     """Current elimination rounds with ``round`` and the ordered importance list."""
-    cur = current_reports(reports).where(F.col("report_kind") == "variable_reduction")
+    cur = current_reports(reports, ROUND_COLUMNS).where(F.col("report_kind") == "variable_reduction")
     return cur.withColumn("round", F.col("model_index")).withColumn("_ordered", V.ordered(F.col("varimp")))
 
 

@@ -123,16 +123,29 @@ def encode_label(df: DataFrame, target: str, mapping: LabelMapping,
     return kept.withColumn(label_col, mapping.label(t))
 
 
-def add_probe(df: DataFrame, key: str, salt: str = "probe") -> DataFrame:
-    """Add the probe ``random_variable = u(salt, key)``.
-
-    The value is a hash of the row key, so it carries no label signal, is the
-    same for repeated rows and does not depend on partitioning.
+def add_probe(df: DataFrame, key: str, salt: str = "probe", mode: str = "keyed", seed: int = 42) -> DataFrame:
+    """Add the probe column ``random_variable``.
+
+    ``mode='keyed'`` (default) is ``u(salt, key)``: a hash of the row key, so it
+    carries no label signal, is the same for repeated rows and does not depend
+    on partitioning.  ``'random'`` draws ``rand(seed)`` and ``'row_id'`` numbers
+    the rows; both depend on how rows are laid out, so the result is
+    checkpointed once and every later read sees the same values.  A row number
+    follows the input order and can leak the label when rows are sorted by it.
     """
     if any(c.lower() == PROBE for c in df.columns):
         raise ValueError(f"a column named {PROBE!r} already exists")
-    k = F.col(quote(find_column(df.columns, key)))
-    return df.withColumn(PROBE, keyed_uniform(salt, k))
+    if mode == "keyed":
+        k = F.col(quote(find_column(df.columns, key)))
+        return df.withColumn(PROBE, keyed_uniform(salt, k))
+    if mode == "random":
+        out = df.withColumn(PROBE, F.rand(seed))
+    elif mode == "row_id":
+        out = df.withColumn(PROBE, F.monotonically_increasing_id().cast("double"))
+    else:
+        raise ValueError(f"unknown probe mode {mode!r}")
+    from probesift.operators.metrics import materialize
+    return materialize(out)
 
 
 def sample_rows(df: DataFrame, key: str, fraction: float = 0.1, salt: str = "sample") -> DataFrame:

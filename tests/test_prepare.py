@@ -68,3 +68,27 @@ def test_probe_is_keyed_and_unique(spark):
     assert vals[0] == vals[1] and 0 <= min(vals) and max(vals) < 1
     with pytest.raises(ValueError):
         P.add_probe(P.add_probe(df, "lineid"), "lineid")
+
+
+def test_probe_modes_are_stable_once_added(spark):
+    df = spark.range(50).withColumnRenamed("id", "LineID")
+    for mode in ("random", "row_id"):
+        p = P.add_probe(df, "lineid", mode=mode)
+        a = sorted(r.random_variable for r in p.collect())
+        b = sorted(r.random_variable for r in p.collect())
+        assert a == b and len(set(a)) == 50
+    with pytest.raises(ValueError):
+        P.add_probe(df, "lineid", mode="other")
+
+
+def test_ranking_from_importance_resolves(spark, sf):
+    from probesift.operators import ranking as R
+    imp = spark.createDataFrame([("plan_type.prepaid", 3.0), ("age", 5.0), ("zip.08001", 1.0)],
+                                "variable string, relative_importance double")
+    ranked = R.ranking_from_importance(imp, 9)
+    d = spark.read.parquet(f"{sf}/feature_dictionary.parquet")
+    cols = spark.read.parquet(f"{sf}/subscriber_train.parquet").columns
+    got = [(r["rank"], r.feature) for r in R.resolve_features(ranked, d, cols).orderBy("rank").collect()]
+    assert got == [(1, "age"), (2, "plan"), (3, "zip")]
+    longest = R.resolve_features(ranked, d, cols, match="longest").orderBy("rank").collect()
+    assert [r.feature for r in longest] == ["age", "plan_type", "zip"]
