@@ -27,6 +27,24 @@ from probesift.sources.tables import read_table, table_path
 
 FRACTION = 0.1
 
+# Reference SQL: the keyed 10% samples of both tables.
+CACHED_SAMPLE_SQL = """
+SELECT 'train' AS dataset, * FROM subscriber_train
+WHERE ('0x' || substr(md5('sample:' || LineID), 1, 8))::BIGINT / 4294967296.0 < 0.1
+UNION ALL
+SELECT 'valid', * FROM subscriber_valid
+WHERE ('0x' || substr(md5('sample:' || LineID), 1, 8))::BIGINT / 4294967296.0 < 0.1
+"""
+
+# Reference SQL: the saved training sample read back.
+PARQUET_SCAN_SQL = """
+SELECT * FROM subscriber_train
+WHERE ('0x' || substr(md5('sample:' || LineID), 1, 8))::BIGINT / 4294967296.0 < 0.1
+"""
+
+# Reference SQL: the training table written and read back unchanged.
+PARQUET_SINK_SQL = "SELECT * FROM subscriber_train"
+
 
 @dataclass
 class Inputs:

@@ -129,3 +129,19 @@ def test_cached_sample_job_keeps_key_decisions(spark, data_root):
     kept = {r.LineID for r in t.select("LineID").distinct().collect()}
     per_key = full.where(F.col("LineID").isin(list(kept))).count()
     assert t.count() == per_key
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name", ["extract_ingest", "csv_scan"])
+def test_export_jobs_match_sql(spark, data_root, folder, name):
+    from tests.oracle import assert_same
+    d = f"{data_root}/{folder}"
+    sql = {"extract_ingest": io.EXTRACT_INGEST_SQL, "csv_scan": io.CSV_SCAN_SQL}[name]
+    assert_same(getattr(io, name)(spark, d), d, sql)
+
+
+@pytest.mark.parametrize("name", ["cached_sample", "parquet_scan", "parquet_sink"])
+def test_snapshot_jobs_match_sql(spark, data_root, name):
+    from tests.oracle import assert_same
+    d = f"{data_root}/odd"
+    assert_same(getattr(model, name)(spark, d), d, getattr(model, name.upper() + "_SQL"))
