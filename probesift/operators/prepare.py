@@ -148,11 +148,16 @@ def add_probe(df: DataFrame, key: str, salt: str = "probe", mode: str = "keyed",
     return materialize(out)
 
 
-def sample_rows(df: DataFrame, key: str, fraction: float = 0.1, salt: str = "sample") -> DataFrame:
+def sample_rows(df: DataFrame, key: str | None, fraction: float = 0.1, salt: str = "sample",
+                seed: int = 1234) -> DataFrame:
     """Keyed Bernoulli sample: a row is kept when ``u(salt, key) < fraction``.
 
     Rows sharing a key share one decision; the decision never depends on other
     rows, partitioning or reruns.  The filter runs inside the scan stage.
+    Without a key the sample is Spark's seeded Bernoulli sample, which depends
+    on partitioning, so save it (``cached_sample``) before reusing it.
     """
+    if key is None:
+        return df.sample(withReplacement=False, fraction=float(fraction), seed=seed)
     k = F.col(quote(find_column(df.columns, key)))
     return df.where(keyed_uniform(salt, k) < F.lit(float(fraction)))

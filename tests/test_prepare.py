@@ -92,3 +92,20 @@ def test_ranking_from_importance_resolves(spark, sf):
     assert got == [(1, "age"), (2, "plan"), (3, "zip")]
     longest = R.resolve_features(ranked, d, cols, match="longest").orderBy("rank").collect()
     assert [r.feature for r in longest] == ["age", "plan_type", "zip"]
+
+
+def test_strict_resolution_names_every_problem(spark, sf):
+    from probesift.operators import ranking as R
+    ranked = spark.createDataFrame([(1, 1, "spend"), (1, 2, "unknown.x"), (1, 3, "priorscore")],
+                                   "ranking_id bigint, rank int, feature string")
+    d = spark.read.parquet(f"{sf}/feature_dictionary.parquet")
+    cols = spark.read.parquet(f"{sf}/subscriber_train.parquet").columns
+    assert R.resolve_features(ranked, d, cols).count() == 0
+    with pytest.raises(ValueError, match=r"\['priorscore', 'unknown.x'\]"):
+        R.resolve_features(ranked, d, cols, strict=True)
+
+
+def test_unkeyed_sample_is_a_bernoulli_sample(spark):
+    df = spark.range(2000)
+    n = P.sample_rows(df, None, 0.1).count()
+    assert 100 < n < 300
