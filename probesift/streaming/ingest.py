@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from probesift.sources import extract as X
-from probesift.sources.reports import read_history, upsert_history
+from probesift.sources.reports import read_history, remove_version, upsert_history
 
 LINE_SCHEMA = T.StructType([
     T.StructField("file_name", T.StringType()),
@@ -49,9 +49,18 @@ def read_ingested(spark: SparkSession, table: str) -> DataFrame:
 
 def start_report_stream(spark: SparkSession, source: str, schema: T.StructType, history: str,
                         checkpoint: str, files_per_batch: int = 1, available_now: bool = True) -> StreamingQuery:
-    """Upsert report rows into the history table as they land, one history version per batch."""
+    """Upsert report rows into the history table as they land, one history version per batch.
+
+    Versions this query wrote itself are removed once two newer versions
+    exist, so readers of the latest version are never cut off.
+    """
+    written: list[int] = []
+
     def handle(batch: DataFrame, batch_id: int) -> None:
         upsert_history(spark, history, batch, batch_id)
+        written.append(batch_id)
+        while len(written) > 2:
+            remove_version(spark, history, written.pop(0))
 
     stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(source)
     writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
