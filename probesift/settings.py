@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 from dataclasses import dataclass, asdict
 
@@ -20,13 +21,18 @@ def shared_dir(spark: SparkSession) -> str:
 
     Snapshots, reports and checkpoints live below it, so every executor sees
     them.  The folder is also registered as the RDD checkpoint folder, which
-    long tree ensembles use to cut lineage.
+    long tree ensembles use to cut lineage.  A cluster session must set it; a
+    local-mode session without it gets a new folder on its machine.
     """
     folder = spark.conf.get("spark.checkpoint.dir", None)
     if not folder:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder shared by all executors"
-        )
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a folder shared by all executors"
+            )
+        # a local-mode session runs on one machine, so a fresh local folder is shared
+        folder = tempfile.mkdtemp(prefix="probesift-")
+        spark.conf.set("spark.checkpoint.dir", folder)
     folder = folder.rstrip("/")
     sc = spark.sparkContext
     if sc.getCheckpointDir() is None:
