@@ -94,3 +94,20 @@ def test_too_many_levels_fail_by_name(spark):
     df = spark.range(500).selectExpr("cast(id as string) AS wide", "cast(id % 3 as string) AS narrow")
     with pytest.raises(ValueError, match="wide"):
         fit_encoding(df, FeatureRoles(("wide", "narrow"), ()), max_levels=100)
+
+
+def test_summed_policy_and_validation_stop_metric(inputs):
+    data, roles, ignored, width = inputs
+    res = EL.probe_elimination(data, roles, ignored, width, QUICK, limit=0.6, policy="summed",
+                               stop_metric="auc_valid", max_rounds=2)
+    rows = res.report.orderBy("round").collect()
+    first = rows[0]
+    gains = {}
+    for v in first.varimp:
+        f = v.variable.split(".")[0]
+        gains[f] = gains.get(f, 0.0) + v.relative_importance
+    if len(rows) > 1 and PROBE in gains:
+        dropped = set(rows[1].vars_removed) - set(first.vars_removed)
+        assert dropped == {f for f, g in gains.items() if g < gains[PROBE]}
+    if res.stop_reason == "below_limit":
+        assert rows[-1].auc_valid < 0.6
