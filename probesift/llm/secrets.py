@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from probesift.llm.spans import listed, replaced
 from probesift.llm.tables import labelled_examples, table
 from probesift.llm.words import NOT_SPACE, Words, pieces, split_words, text_bytes
 
@@ -248,11 +249,7 @@ def redact_secrets(docs: DataFrame) -> DataFrame:
     """
     found = find_secrets(docs)
     spans = F.col("secret_spans")
-    start = F.struct(F.lit("").alias("text"), F.lit(0).alias("at"))
-    step = lambda a, s: F.when(s.start >= a.at, F.struct(
-        F.concat(a.text, F.col("text").substr(a.at + 1, s.start - a.at), F.lit("[SECRET]")).alias("text"), s.end.alias("at"))).otherwise(
-        F.struct(a.text.alias("text"), F.greatest(a.at, s.end).alias("at")))
-    clean = F.aggregate(spans, start, step, lambda a: F.concat(a.text, F.col("text").substr(a.at + 1, F.length("text"))))
+    clean = replaced(F.col("text"), spans, lambda span: F.lit("[SECRET]"))
     hit = F.size(spans) > 0
     out = found.withColumn("text", F.when(hit, clean).otherwise(F.col("text")))
     if "n_chars" in docs.columns:
@@ -263,8 +260,7 @@ def redact_secrets(docs: DataFrame) -> DataFrame:
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     """Secrets in every document: counts by kind, a digest of the patterns' spans, and all spans."""
     spans = F.col("secret_spans")
-    text = lambda s: F.concat_ws(",", F.transform(s, lambda x: F.concat_ws(":", x.kind, x.start, x.end)))
     base = F.filter(spans, lambda x: x.kind != TAGGED)
     count = lambda kind: F.size(F.filter(spans, lambda x: x.kind == kind)).cast("long").alias(f"n_{kind}")
     return find_secrets(table(spark, folder, "documents").select("doc_id", "text")).select(
-        "doc_id", *[count(k) for k in PATTERNS], F.sha2(text(base).cast("binary"), 256).alias("base_sha256"), text(spans).alias("spans"), count(TAGGED))
+        "doc_id", *[count(k) for k in PATTERNS], F.sha2(listed(base).cast("binary"), 256).alias("base_sha256"), listed(spans).alias("spans"), count(TAGGED))
