@@ -1,17 +1,19 @@
 """Groups of near-duplicate documents by HyperMinHash sketches.
 
-Documents are sets of word shingles.  A sketch keeps, for each of 128 hash
+Documents are sets of word shingles.  A sketch keeps, for each of 240 hash
 functions, the smallest value as a leading-zero count and ten mantissa bits.
-Documents that agree on four neighbouring registers (a band) are candidates;
-two sets with similarity 0.8 share none of the 32 bands once in 20 million
-pairs.  The sketches' estimate, corrected for registers that agree by chance,
-rules out clear misses, and full shingle sets decide the rest.
+Documents that agree on six neighbouring registers (a band) are candidates;
+two sets with similarity 0.8 share none of the 40 bands once in 190,000 pairs,
+and more similar ones far less often.  The sketches' estimate, corrected for
+registers that agree by chance, rules out clear misses, and full shingle sets
+decide the rest.
 
 Equal sets are one class from the start.  Within a band's bucket, members are
-compared with a few pivots first; only buckets whose members still belong to
-different components are compared further, with more pivots each time, until
-every pair of unconnected members has been compared.  A group of thousands of
-copies thus costs a few comparisons per copy instead of all pairs.
+compared with one pivot, the document that shares most with others, as the
+original of many edited copies does.  A group of thousands of copies thus costs
+a few comparisons per copy instead of all pairs.  Members that are still apart
+are compared with each other only if they share one of their rarest shingles:
+two sets with similarity 0.8 must share one among the rarest fifth of either.
 """
 
 from __future__ import annotations
@@ -20,19 +22,17 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from probesift.llm.components import connected_components
 from probesift.llm.tables import saved, table
 from probesift.llm.words import NOT_SPACE, mix, pieces, split_words
 
-REGISTERS, ROWS = 128, 4
+REGISTERS, ROWS = 240, 6
 MANTISSA = 10
-#: The estimate's standard error at 0.8 is 0.035; pairs five of these below the limit are ruled out.
-MARGIN = 0.18
-#: Pivots of a bucket grow by this factor from one round to the next.
-GROWTH = 16
+#: The estimate's standard error at 0.8 is 0.026; pairs five of these below the limit are ruled out.
+MARGIN = 0.13
 
 _random = np.random.default_rng(7)
 _A = _random.integers(0, 1 << 31, REGISTERS, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
@@ -128,15 +128,28 @@ def _confirm(percent: int):
     return run
 
 
+def _each_shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for whole in batches:
+        for at in range(0, whole.num_rows, 500):
+            batch = whole.slice(at, 500)
+            sets = [np.frombuffer(x, np.int64) for x in batch.column("shingles").to_pylist()]
+            sizes = np.array([len(x) for x in sets])
+            row = pa.array(np.repeat(np.arange(len(sets)), sizes))
+            yield pa.RecordBatch.from_arrays([batch.column("node").take(row), batch.column("component").take(row), pa.array(np.repeat(sizes, sizes), pa.int64()),
+                                              pa.array(np.concatenate(sets))], ["node", "component", "n", "shingle"])
+
+
 def near_duplicate_links(docs: DataFrame, classes: DataFrame, width: int, percent: int) -> DataFrame:
     """Components of the shingle classes: node and component, for every node that isn't its component's smallest."""
     node = classes.schema["node"].dataType.simpleString()
     bands = F.transform(F.sequence(F.lit(0), F.lit(REGISTERS // ROWS - 1)), lambda j: F.xxhash64(F.col("sketch").substr(j * (2 * ROWS) + 1, F.lit(2 * ROWS)), j))
     members = classes.select("node", F.col("n_shingles").alias("n"), F.explode(bands).alias("bucket"))
-    order = F.xxhash64("node")
-    buckets = members.groupBy("bucket").agg(F.count("*").alias("members"), F.min(F.struct(order, "node", "n")).alias("pivot")).where("members > 1")
-    active = saved(members.join(buckets, "bucket").select(
-        "bucket", "node", "n", "members", F.col("pivot.node").alias("pivot"), F.col("pivot.n").alias("pivot_n"), (order / 2.0**64 + 0.5).alias("place")), "buckets")
+    buckets = members.groupBy("bucket").agg(F.count("*").alias("members")).where("members > 1")
+    shared = saved(members.join(buckets, "bucket"), "shared-buckets")
+    centrality = shared.groupBy("node").agg(F.sum("members").alias("centrality"))
+    placed = saved(shared.join(centrality, "node"), "buckets")
+    pivots = placed.groupBy("bucket").agg(F.max(F.struct("centrality", "node", "n")).alias("pivot"))
+    active = placed.drop("centrality").join(pivots, "bucket").select("*", F.col("pivot.node").alias("first"), F.col("pivot.n").alias("n_first"))
     wanted = active.select(F.col("node").alias("doc_id")).distinct()
     sets = saved(docs.join(wanted, "doc_id", "left_semi").select("doc_id", "text").mapInArrow(_sets(width), f"node {node}, sketch binary, shingles binary"), "shingles")
 
@@ -147,21 +160,20 @@ def near_duplicate_links(docs: DataFrame, classes: DataFrame, width: int, percen
             pairs = pairs.join(sets.select(*[F.col(c).alias(side if c == "node" else f"{c}_{side}") for c in sets.columns]), side)
         return pairs.mapInArrow(_confirm(percent), f"a {node}, b {node}")
 
-    found = connected_components(links(active.where("node <> pivot").selectExpr("pivot a", "pivot_n n_a", "node b", "n n_b")))
-    pivots, compared = GROWTH, 0
-    while True:
-        placed = active.join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
-        open_buckets = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high").select("bucket")
-        active = saved(placed.join(open_buckets, "bucket", "left_semi").drop("component").where(f"members > {compared}"), "buckets")
-        if active.isEmpty():
-            return found
-        placed = active.join(found, "node", "left").select("bucket", "n", "members", "place", "node", F.coalesce("component", "node").alias("component"))
-        fresh = placed.where(f"place * members >= {compared}")
-        a, b = fresh.where(f"place * members < {pivots}").alias("a"), fresh.alias("b")
-        pairs = a.join(b, F.expr("a.bucket = b.bucket and a.component <> b.component and (a.place < b.place or a.place = b.place and a.node < b.node)"))
-        more = links(pairs.selectExpr("a.node a", "a.n n_a", "b.node b", "b.n n_b"))
-        found = connected_components(more.union(found.select("node", "component")))
-        compared, pivots = pivots, pivots * GROWTH
+    found = connected_components(links(active.where("node <> first").selectExpr("first a", "n_first n_a", "node b", "n n_b")))
+    named = lambda: F.coalesce("component", "node").alias("component")
+    placed = active.join(found, "node", "left").select("bucket", "node", named())
+    open_buckets = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
+    open_nodes = placed.join(open_buckets, "bucket", "left_semi").select("node", "component").distinct()
+    shingles = saved(sets.join(open_nodes, "node").select("node", "component", "shingles").mapInArrow(_each_shingle, f"node {node}, component {node}, n long, shingle long"), "open-shingles")
+    common = shingles.groupBy("shingle").agg(F.count("*").alias("used"), F.min("component").alias("low"), F.max("component").alias("high"))
+    rank = F.row_number().over(Window.partitionBy("node").orderBy("used", "shingle"))
+    rare = shingles.join(common, "shingle").withColumn("rank", rank).where(F.col("rank") <= F.col("n") - F.ceil(F.col("n") * percent / 100) + 1)
+    rare = saved(rare.where("low <> high").select("shingle", "node", "component", "n"), "rare-shingles")
+    pairs = rare.alias("a").join(rare.alias("b"), F.expr(
+        f"a.shingle = b.shingle and a.component < b.component and least(a.n, b.n) * 100 >= greatest(a.n, b.n) * {percent}"))
+    more = links(pairs.selectExpr("a.node a", "a.n n_a", "b.node b", "b.n n_b"))
+    return connected_components(more.union(found.select("node", "component")))
 
 
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
