@@ -54,8 +54,8 @@ def written(found: Column) -> Column:
     return F.array_join(found.cast("array<string>"), " ")
 
 
-def with_next(docs: DataFrame, derived: dict[str, Column]) -> DataFrame:
-    """Add ``derived`` columns, and ``next`` with text and derived columns of the following row by doc_id.
+def with_next(docs: DataFrame) -> DataFrame:
+    """Add ``next_text``, the text of the following row by doc_id.
 
     The last row is followed by the first.  Quantiles of doc_id cut the rows into
     runs of about ``RUN``, but at most ``RUNS`` runs, which are sorted side by side.  Each run also gets the first row of the run after it as a
@@ -70,10 +70,9 @@ def with_next(docs: DataFrame, derived: dict[str, Column]) -> DataFrame:
     placed = docs.withColumn("run", F.when(F.col("doc_id").isNotNull(), run)).withColumn("guest", F.lit(False))
     heads = placed.where("run is not null").groupBy("run").agg(F.min("doc_id").alias("head")).orderBy("run").collect()
     hosts = docs.sparkSession.createDataFrame([(heads[i - 1]["run"], h["head"]) for i, h in enumerate(heads)], "run int, doc_id long").withColumn("run", F.coalesce("run", F.lit(heads[-1]["run"] if heads else 0)))
-    guests = docs.join(hosts, "doc_id").withColumn("guest", F.lit(True)).select(*placed.columns)
+    guests = docs.join(F.broadcast(hosts), "doc_id").withColumn("guest", F.lit(True)).select(*placed.columns)
     following = Window.partitionBy("run").orderBy("guest", "doc_id", "text")
-    rows = placed.union(guests).withColumns(derived)
-    return rows.withColumn("next", F.when(F.col("doc_id").isNotNull(), F.lead(F.struct("text", *derived)).over(following))).where("not guest").drop("run", "guest")
+    return placed.union(guests).withColumn("next_text", F.when(F.col("doc_id").isNotNull(), F.lead("text").over(following))).where("not guest").drop("run", "guest")
 
 
 def fingerprints(docs: DataFrame) -> DataFrame:
@@ -99,14 +98,15 @@ def edit_sensitivity(docs: DataFrame) -> DataFrame:
     """
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     half = F.floor(F.length("text") / 2).cast("int")
-    following = F.coalesce("next.text", F.lit(""))
+    following = F.coalesce("next_text", F.lit(""))
     edited = F.concat(F.col("text").substr(F.lit(1), F.length("text") - half), following.substr(F.lit(1), half))
-    pairs = with_next(texts, {"anchors": anchors(F.col("text"))}).select("doc_id", F.length("text").cast("long").alias("n_chars"), "anchors", F.col("next.anchors").alias("next_anchors"), edited.alias("edited"))
-    both = pairs.select("doc_id", "n_chars", F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"), "anchors", "next_anchors", anchors(F.col("edited")).alias("edited_anchors"))
+    pairs = with_next(texts).select("doc_id", F.length("text").cast("long").alias("n_chars"), "text", following.alias("next_text"), edited.alias("edited"))
+    both = pairs.select("doc_id", "n_chars", F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"), anchors(F.col("text")).alias("anchors"),
+                        anchors(F.col("next_text")).alias("next_anchors"), anchors(F.col("edited")).alias("edited_anchors"))
     return both.select(
         "doc_id", "n_chars", "edited_sha256", written(F.col("anchors")).alias("fingerprint"), written(F.col("edited_anchors")).alias("edited_fingerprint"),
         likeness(F.col("anchors"), F.col("edited_anchors")).alias("near_edited"),
-        likeness(F.col("anchors"), F.coalesce("next_anchors", F.array().cast("array<int>"))).alias("near_next"))
+        likeness(F.col("anchors"), F.col("next_anchors")).alias("near_next"))
 
 
 def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
