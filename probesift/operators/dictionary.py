@@ -33,24 +33,27 @@ def _header(df: DataFrame, name: str):
     return None
 
 
-def normalize_dictionary(raw: DataFrame) -> DataFrame:
-    """Columns ``pos, feature, used, type, missing, role`` with lowercased names.
-
-    ``used`` NULL reads as false; ``type`` and ``missing`` are unchanged.
-    """
+def _entries(raw: DataFrame) -> DataFrame:
+    """Columns ``pos, feature, used, type, missing`` with lowercased names, values as stated."""
     pos = _header(raw, "pos")
     if pos is None:
         pos = F.monotonically_increasing_id() + 1
     missing = _header(raw, "missing")
-    used = F.coalesce(_header(raw, "used").cast("boolean"), F.lit(False))
-    typ = _header(raw, "type")
-    out = raw.select(
+    return raw.select(
         pos.cast("bigint").alias("pos"),
         F.lower(_header(raw, "feature")).alias("feature"),
-        used.alias("used"),
-        typ.cast("string").alias("type"),
+        _header(raw, "used").cast("boolean").alias("used"),
+        _header(raw, "type").cast("string").alias("type"),
         (missing.cast("double") if missing is not None else F.lit(None).cast("double")).alias("missing"),
     )
+
+
+def normalize_dictionary(raw: DataFrame) -> DataFrame:
+    """Columns ``pos, feature, used, type, missing, role`` with lowercased names.
+
+    ``used`` NULL reads as false; ``type`` and ``missing`` are unchanged.
+    """
+    out = _entries(raw).withColumn("used", F.coalesce("used", F.lit(False)))
     role = (
         F.when(F.col("used") & (F.col("type") == "Categorical"), CATEGORICAL)
         .when(F.col("used") & (F.col("type") == "Numerical"), NUMERICAL)
@@ -174,13 +177,9 @@ def dictionary_coverage(dictionary: DataFrame, columns: list[str]) -> DataFrame:
 
 def register_probe(dictionary: DataFrame) -> DataFrame:
     """A copy of the dictionary with the probe appended as a used numerical entry."""
-    d = normalize_dictionary(dictionary)
-    if d.where(F.col("feature") == PROBE).limit(1).count():
+    base = _entries(dictionary)
+    if base.where(F.col("feature") == PROBE).limit(1).count():
         raise ValueError(f"dictionary already has {PROBE!r}")
-    raw_used = dictionary.select(_header(dictionary, "used").cast("boolean").alias("used"),
-                                 F.lower(_header(dictionary, "feature")).alias("feature"))
-    base = normalize_dictionary(dictionary).drop("used").join(raw_used, "feature").select(
-        "pos", "feature", "used", "type", "missing")
     probe = base.agg((F.max("pos") + 1).alias("pos")).select(
         F.coalesce("pos", F.lit(1)).cast("bigint").alias("pos"),
         F.lit(PROBE).alias("feature"),

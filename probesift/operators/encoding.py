@@ -75,12 +75,7 @@ def variable_name(feature: str, level: str | None) -> str:
     return feature if level is None else f"{feature}.{level}"
 
 
-#: Most levels a categorical may have before encoding refuses it: each level is
-#: a model variable, and the indexer keeps every level on the driver.
-MAX_LEVELS = 10_000
-
-
-def check_level_counts(train: DataFrame, categorical: list[str], max_levels: int = MAX_LEVELS) -> None:
+def check_level_counts(train: DataFrame, categorical: list[str], max_levels: int) -> None:
     """Fail, naming them, when categoricals have more than ``max_levels`` levels.
 
     One pass of HyperLogLog sketches (a few kilobytes each) estimates every
@@ -95,8 +90,11 @@ def check_level_counts(train: DataFrame, categorical: list[str], max_levels: int
 
 
 def fit_encoding(train: DataFrame, roles: FeatureRoles,
-                 max_levels: int = MAX_LEVELS) -> tuple[Encoding, object, object]:
-    """Learn fill values, indicator needs and categorical levels from training rows."""
+                 max_levels: int | None = None) -> tuple[Encoding, object, object]:
+    """Learn fill values, indicator needs and categorical levels from training rows.
+
+    With ``max_levels``, categoricals with more levels are refused.
+    """
     num = list(roles.numerical)
     fills, indicator = {}, []
     if num:
@@ -107,7 +105,8 @@ def fit_encoding(train: DataFrame, roles: FeatureRoles,
     cat = list(roles.categorical)
     indexer_model = encoder_model = None
     levels = {}
-    check_level_counts(train, cat, max_levels)
+    if max_levels is not None:
+        check_level_counts(train, cat, max_levels)
     if cat:
         filled = _fill_categoricals(train, cat)
         indexer_model = StringIndexer(

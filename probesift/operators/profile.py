@@ -47,7 +47,7 @@ def missing_value_profile(train: DataFrame, valid: DataFrame) -> DataFrame:
         counts = {
             "nulls": c.isNull(),
             "nans": F.isnan(c) if is_frac else None,
-            "empty": c.rlike(r"^\s*$") if is_str else None,
+            "empty": c.rlike(r"(?U)^\s*$") if is_str else None,
             "sentinel": (F.trim(c) == "-987654321") if is_str else ((c == F.lit(MISSING_CODE)) if is_num else None),
             "placeholder": (F.lower(F.trim(c)) == "n/a") if is_str else None,
         }
@@ -111,7 +111,7 @@ def unseen_levels(train: DataFrame, valid: DataFrame, categorical: list[str]) ->
 @F.pandas_udf(T.StringType())
 def canonical_level(values: pd.Series) -> pd.Series:
     """Trimmed, NFC-normalised, lower-cased spelling of a level."""
-    return values.map(lambda v: None if v is None else unicodedata.normalize("NFC", v.strip(" ")).lower())
+    return values.map(lambda v: None if v is None else unicodedata.normalize("NFC", v.strip()).lower())
 
 
 def level_spelling_variants(train: DataFrame, categorical: list[str]) -> DataFrame:
@@ -145,7 +145,7 @@ def level_counts(train: DataFrame, categorical: list[str]) -> DataFrame:
 
 
 def level_limit_guard(train: DataFrame, categorical: list[str], limit: int = 50,
-                      fail: bool = False) -> DataFrame:
+                      fail: bool = True) -> DataFrame:
     """Levels per categorical and whether they exceed ``limit``.
 
     With ``fail`` the job raises an error naming every over-limit feature.
@@ -166,12 +166,12 @@ def approx_level_cardinality(train: DataFrame, categorical: list[str], rsd: floa
     is near or under ``exact_below`` are recounted exactly from their distinct
     values only, which stay small by definition.
     """
-    lv = long_values(train, categorical).where(F.col("value").isNotNull())
+    lv = long_values(train, categorical)
     est = lv.groupBy("feature").agg(F.approx_count_distinct("value", rsd).alias("approx_levels"))
     small = [r.feature for r in est.where(F.col("approx_levels") < 2 * exact_below).collect()]
     if not small:
         return est
-    exact = (lv.where(F.col("feature").isin(small)).select("feature", "value").distinct()
+    exact = (lv.where(F.col("feature").isin(small) & F.col("value").isNotNull()).select("feature", "value").distinct()
              .groupBy("feature").agg(F.count(F.lit(1)).alias("_exact")))
     return est.join(exact, "feature", "left").select(
         "feature", F.coalesce("_exact", "approx_levels").cast("bigint").alias("approx_levels"))
