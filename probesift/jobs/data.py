@@ -11,7 +11,8 @@ from probesift.operators import metrics as M
 from probesift.operators import prepare as P
 from probesift.operators import profile as Q
 from probesift.functions.hashing import keyed_uniform
-from probesift.settings import PROBE
+from probesift.settings import PROBE, project_folder
+from probesift.sources.snapshot import write_snapshot
 
 # Reference SQL: the keyed uniform hash u(salt, LineID) as a DuckDB expression.
 UNIFORM_SQL = "(('0x' || substr(md5('{salt}:' || LineID), 1, 8))::BIGINT / 4294967296.0)"
@@ -311,8 +312,14 @@ def cast_numerical(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def prepare_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Both tables typed by the dictionary, tagged with their dataset."""
+    """Both tables typed by the dictionary, tagged with their dataset.
+
+    The typed tables and the list of columns that models ignore are written to
+    the project's folder; the rows returned are those read back.
+    """
     tr, va, _ = _prepared(spark, data_dir)
+    write_snapshot(ignored_columns(spark, data_dir), project_folder(spark, data_dir, "ignored_columns"))
+    tr, va = [write_snapshot(df, project_folder(spark, data_dir, name)) for df, name in ((tr, "prepared_train"), (va, "prepared_valid"))]
     return Q.tagged(tr, va).select("dataset", *tr.columns)
 
 

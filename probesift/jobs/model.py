@@ -7,7 +7,11 @@ read it (scores, importance, report) fit it once.
 
 from __future__ import annotations
 
+import hashlib
+import logging
+import time
 from dataclasses import dataclass
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,16 +19,20 @@ from pyspark.sql import types as T
 
 from probesift.jobs import common
 from probesift.operators import encoding as E
+from probesift.operators import history as H
 from probesift.operators import prepare as P
 from probesift.operators import ranking as R
 from probesift.operators.dictionary import FeatureRoles
 from probesift.plans import curve as C
 from probesift.plans import elimination as EL
 from probesift.plans import model as MD
-from probesift.settings import LearnerSettings, run_folder, shared_dir
+from probesift.settings import PROBE, LearnerSettings, project_folder, shared_dir
 from probesift.sources import snapshot as S
+from probesift.sources.reports import write_report_csv
 from probesift.sources.tables import read_table, table_path
 
+log = logging.getLogger(__name__)
+
 FRACTION = 0.1
 
 # Reference SQL: the keyed 10% samples of both tables.
@@ -106,15 +114,16 @@ def baseline_report(spark: SparkSession, data_dir: str) -> DataFrame:
     m = fitted.metrics
     row = (m["auc_train"], m["auc_valid"], m["prauc_train"], m["prauc_valid"], "",
            [tuple(r) for r in fitted.varimp_rows()])
+    inp.data.unpersist()
     out = spark.createDataFrame([row], REPORT_SCHEMA)
-    from probesift.sources.reports import write_report_csv
-    write_report_csv(out, run_folder(spark, "model_complete"))
+    write_report_csv(out, project_folder(spark, data_dir, "model_complete"))
     return out
 
 
 def fit_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the boosted-tree model on the active features and summarise it."""
     inp, fitted = baseline(spark, data_dir)
+    inp.data.unpersist()
     s = LearnerSettings()
     row = (s.trees, s.max_depth, sorted(inp.roles.features), len(fitted.variables), inp.data.train_rows,
            fitted.metrics["auc_train"], fitted.metrics["auc_valid"])
@@ -130,16 +139,22 @@ def score_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def variable_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The baseline model's variables ranked by gain, with their feature and level."""
-    _, fitted = baseline(spark, data_dir)
+    inp, fitted = baseline(spark, data_dir)
+    inp.data.unpersist()
     return MD.importance_frame(spark, fitted)
 
 
+def reduction_report(spark: SparkSession, data_dir: str) -> str:
+    """The folder of the project's variable-reduction report, which every round is appended to."""
+    return project_folder(spark, data_dir, "variable_reduction")
+
+
 def elimination_round(spark: SparkSession, data_dir: str,
                       settings: LearnerSettings = LearnerSettings()) -> DataFrame:
     """Round 0 of probe elimination: every feature plus the probe, appended to the report."""
     inp = model_inputs(spark, data_dir, with_probe=True)
     res = EL.probe_elimination(inp.data, inp.roles, inp.ignored, inp.width, settings, max_rounds=1,
-                               report_path=run_folder(spark, "variable_reduction"))
+                               report_path=reduction_report(spark, data_dir))
     inp.data.unpersist()
     return res.report.select("auc_train", "auc_valid", "prauc_train", "prauc_valid", "deleted_col", "varimp",
                              "vars_removed", "number_vars_removed", "number_vars_used")
@@ -150,12 +165,38 @@ def probe_elimination(spark: SparkSession, data_dir: str,
     """Probe elimination rounds until training AUC drops below 0.85 or nothing is below the probe."""
     inp = model_inputs(spark, data_dir, with_probe=True)
     res = EL.probe_elimination(inp.data, inp.roles, inp.ignored, inp.width, settings, limit=0.85,
-                               report_path=run_folder(spark, "variable_reduction"))
+                               report_path=reduction_report(spark, data_dir))
     inp.data.unpersist()
+    log.info("selected features: %s", res.selected)
+    S.write_snapshot(spark.createDataFrame([(f,) for f in res.selected], "feature string"),
+                     project_folder(spark, data_dir, "selected_features"))
     return res.report.select("round", "auc_train", "auc_valid", "prauc_train", "prauc_valid", "varimp",
                              "vars_removed", "number_vars_removed", "number_vars_used", "stop_reason")
 
 
+def continue_eliminations(spark: SparkSession, data_dir: str, settings: LearnerSettings = LearnerSettings(),
+                          limit: float = 0.85) -> dict[int, EL.EliminationResult]:
+    """Continue every unfinished run in the project's variable-reduction report.
+
+    Logged rounds are not fitted again; new ones are appended to the same report.
+    Returns each continued run's new rounds and selection by run_id.
+    """
+    path = reduction_report(spark, data_dir)
+    logged = spark.read.parquet(path)
+    inp = model_inputs(spark, data_dir, with_probe=True)
+    features = [f for f in inp.roles.features if f != PROBE]
+    last = H.rounds(logged).groupBy("run_id").agg(F.max_by("vars_removed", "round").alias("gone"))
+    results = {}
+    for r in H.elimination_resume(logged, features, limit).join(last, "run_id").orderBy("run_id").collect():
+        gone = [v for v in r.gone if v not in inp.ignored]
+        results[r.run_id] = EL.probe_elimination(
+            inp.data, inp.roles, inp.ignored, inp.width, settings, limit=limit, start_round=r.next_round,
+            removed=gone + list(r.new_removals), passing=[f for f in features if f not in gone],
+            report_path=path, run_id=r.run_id)
+    inp.data.unpersist()
+    return results
+
+
 def resolved_prefixes(spark: SparkSession, data_dir: str) -> list[tuple[int, list[str]]]:
     """Every accepted ranking's prefixes, as ``(ranking_id, features)``."""
     ranked = R.ranking_load(read_table(spark, data_dir, common.RANKING))
@@ -164,16 +205,24 @@ def resolved_prefixes(spark: SparkSession, data_dir: str) -> list[tuple[int, lis
     return [(r.ranking_id, list(r.features)) for r in rows]
 
 
+def curve_of(spark: SparkSession, data_dir: str, inp: Inputs, prefixes: list[tuple[int, list[str]]],
+             settings: LearnerSettings, parallel_fits: int = 8) -> DataFrame:
+    """The forward curve over ``prefixes``, keeping finished fits for the same inputs."""
+    work = hashlib.sha256(repr((inp.identity, inp.roles, settings, prefixes)).encode()).hexdigest()[:20]
+    return C.forward_curve(inp.data, inp.roles, prefixes, inp.width, settings, parallel_fits,
+                           progress=project_folder(spark, data_dir, f"curve-{work}"))
+
+
 def forward_curve(spark: SparkSession, data_dir: str, parallel_fits: int = 8,
                   settings: LearnerSettings = LearnerSettings()) -> DataFrame:
-    """One fresh fit per prefix of every accepted ranking, written as the curve report."""
+    """One fresh fit per prefix of every accepted ranking, written as the curve report.
+
+    Finished fits are kept, so a curve that was stopped goes on where it was.
+    """
     inp = model_inputs(spark, data_dir, with_probe=False)
-    width = inp.width
-    curve = C.forward_curve(inp.data, inp.roles, resolved_prefixes(spark, data_dir), width, settings,
-                            parallel_fits=parallel_fits)
+    curve = curve_of(spark, data_dir, inp, resolved_prefixes(spark, data_dir), settings, parallel_fits)
     inp.data.unpersist()
-    from probesift.sources.reports import write_report_csv
-    write_report_csv(curve.drop("written_at"), run_folder(spark, "model_one_to_one"))
+    write_report_csv(curve.drop("written_at"), project_folder(spark, data_dir, "model_one_to_one"))
     return curve.select("ranking_id", "prefix_len", "newvar_used", "vars_used", "number_vars_used",
                         "number_vars_removed", "auc_train", "auc_valid", "prauc_train", "prauc_valid", "varimp")
 
@@ -193,7 +242,7 @@ def parquet_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parquet_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training table written as a Parquet folder (replacing earlier content) and read back."""
-    out = run_folder(spark, "subscriber_snapshot")
+    out = project_folder(spark, data_dir, "subscriber_snapshot")
     return S.write_snapshot(common.train(spark, data_dir), out)
 
 
@@ -224,17 +273,15 @@ REPORT_ROW_SCHEMA = T.StructType([
 ])
 
 
-def selection_run(spark: SparkSession, data_dir: str, with_curve: bool = False,
+def selection_run(spark: SparkSession, data_dir: str, ranking_id: int | None = None,
                   project: str = "probesift", settings: LearnerSettings = LearnerSettings()) -> DataFrame:
     """The whole selection: baseline, optionally the forward curve, then probe elimination.
 
+    ``ranking_id`` names the accepted ranking whose forward curve is wanted.
     Returns every fitted model's report row, shaped like the report history
     (plus the elimination's stop reason on its last round), and writes the
     three reports as ';' files, one per kind.
     """
-    import time
-    from datetime import datetime, timezone
-
     run_id = int(time.time() * 1000)
     rows = []
     inp, fitted = baseline(spark, data_dir, settings)
@@ -242,21 +289,24 @@ def selection_run(spark: SparkSession, data_dir: str, with_curve: bool = False,
     rows.append((run_id, project, "complete", 0, datetime.now(timezone.utc), m["auc_train"], m["auc_valid"],
                  m["prauc_train"], m["prauc_valid"], "", [tuple(r) for r in fitted.varimp_rows()],
                  None, None, None, None, None, None))
-    if with_curve:
-        curve = C.forward_curve(inp.data, inp.roles, resolved_prefixes(spark, data_dir), inp.width, settings)
+    if ranking_id is not None:
+        prefixes = [p for p in resolved_prefixes(spark, data_dir) if p[0] == ranking_id]
+        if not prefixes:
+            raise ValueError(f"no accepted ranking {ranking_id}")
+        curve = curve_of(spark, data_dir, inp, prefixes, settings)
         for r in curve.collect():
             rows.append((run_id, project, "one_to_one", r.prefix_len, r.written_at, r.auc_train, r.auc_valid,
                          r.prauc_train, r.prauc_valid, "", [tuple(v) for v in r.varimp], r.newvar_used,
                          r.number_vars_used, list(r.vars_used), None, r.number_vars_removed, None))
     inp.data.unpersist()
     probe = model_inputs(spark, data_dir, with_probe=True)
-    res = EL.probe_elimination(probe.data, probe.roles, probe.ignored, probe.width, settings)
+    res = EL.probe_elimination(probe.data, probe.roles, probe.ignored, probe.width, settings,
+                               report_path=reduction_report(spark, data_dir), run_id=run_id, project=project)
     for r in res.report.orderBy("round").collect():
         rows.append((run_id, project, "variable_reduction", r["round"], r.written_at, r.auc_train, r.auc_valid,
                      r.prauc_train, r.prauc_valid, "", [tuple(v) for v in r.varimp], None, r.number_vars_used,
                      None, list(r.vars_removed), r.number_vars_removed, r.stop_reason))
     probe.data.unpersist()
     out = spark.createDataFrame(rows, REPORT_ROW_SCHEMA)
-    from probesift.sources.reports import write_report_csv
-    write_report_csv(out.drop("stop_reason"), run_folder(spark, "selection_reports"), partition_by="report_kind")
+    write_report_csv(out.drop("stop_reason"), project_folder(spark, data_dir, "selection_reports"), partition_by="report_kind")
     return out

@@ -188,10 +188,3 @@ def register_probe(dictionary: DataFrame) -> DataFrame:
         F.lit(MISSING_CODE).alias("missing"),
     )
     return base.unionByName(probe)
-
-
-def roles_frame(spark: SparkSession, roles: FeatureRoles) -> DataFrame:
-    """The resolved features as a small DataFrame ``feature, role``."""
-    rows = [(f, CATEGORICAL) for f in roles.categorical] + [(f, NUMERICAL) for f in roles.numerical]
-    return spark.createDataFrame(rows, T.StructType([
-        T.StructField("feature", T.StringType()), T.StructField("role", T.StringType())]))

@@ -13,7 +13,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.ml.feature import OneHotEncoder, StringIndexer
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -23,20 +23,33 @@ from probesift.operators.profile import long_values, numeric_imputation_values
 from probesift.settings import MISSING_LEVEL
 
 
+def _plain(f: str) -> str:
+    """``f`` without the characters that Spark ML would read as a path; distinct names stay distinct."""
+    return f.replace("~", "~0").replace(".", "~1").replace("`", "~2")
+
+
 def _num_col(f: str) -> str:
-    return f"__num__{f}"
+    return f"__num__{_plain(f)}"
 
 
 def _ind_col(f: str) -> str:
-    return f"__na__{f}"
+    return f"__na__{_plain(f)}"
+
+
+def _txt_col(f: str) -> str:
+    return f"__txt__{_plain(f)}"
 
 
 def _idx_col(f: str) -> str:
-    return f"__idx__{f}"
+    return f"__idx__{_plain(f)}"
 
 
 def _vec_col(f: str) -> str:
-    return f"__vec__{f}"
+    return f"__vec__{_plain(f)}"
+
+
+#: Groups that rows are spread over when their levels are looked up.
+SPREAD = 32
 
 
 @dataclass
@@ -108,9 +121,9 @@ def fit_encoding(train: DataFrame, roles: FeatureRoles,
     if max_levels is not None:
         check_level_counts(train, cat, max_levels)
     if cat:
-        filled = _fill_categoricals(train, cat)
+        filled = train.select(*_texts(cat))
         indexer_model = StringIndexer(
-            inputCols=cat, outputCols=[_idx_col(c) for c in cat],
+            inputCols=[_txt_col(c) for c in cat], outputCols=[_idx_col(c) for c in cat],
             handleInvalid="keep", stringOrderType="alphabetAsc").fit(filled)
         for c, labels in zip(cat, indexer_model.labelsArray):
             levels[c] = [_level_from_label(x) for x in labels]
@@ -129,11 +142,9 @@ def fit_encoding(train: DataFrame, roles: FeatureRoles,
 _VALUE_MARK = "="
 
 
-def _fill_categoricals(df: DataFrame, cat: list[str]) -> DataFrame:
-    return df.withColumns({
-        c: F.when(F.col(quote(c)).isNull(), F.lit(MISSING_LEVEL)).otherwise(
-            F.concat(F.lit(_VALUE_MARK), F.col(quote(c))))
-        for c in cat})
+def _texts(cat: list[str]) -> list[Column]:
+    return [F.when(F.col(quote(c)).isNull(), F.lit(MISSING_LEVEL)).otherwise(
+        F.concat(F.lit(_VALUE_MARK), F.col(quote(c)))).alias(_txt_col(c)) for c in cat]
 
 
 def _level_from_label(label: str) -> str:
@@ -150,11 +161,10 @@ def apply_encoding(df: DataFrame, enc: Encoding, indexer_model, encoder_model, k
         if f in enc.with_indicator:
             cols.append(miss.cast("double").alias(_ind_col(f)))
     cat = list(enc.roles.categorical)
-    cols += [F.col(quote(c)) for c in cat]
-    out = df.select(*cols)
+    out = df.select(*cols, *_texts(cat))
     if cat:
-        out = encoder_model.transform(indexer_model.transform(_fill_categoricals(out, cat)))
-        out = out.drop(*cat, *[_idx_col(c) for c in cat])
+        out = encoder_model.transform(indexer_model.transform(out))
+        out = out.drop(*[_txt_col(c) for c in cat], *[_idx_col(c) for c in cat])
     return out
 
 
@@ -186,9 +196,10 @@ def encode_features(train: DataFrame, roles: FeatureRoles) -> DataFrame:
 def encoded_matrix(train: DataFrame, valid: DataFrame, roles: FeatureRoles, key: str) -> DataFrame:
     """Sparse encoded values: one row per input row and non-zero variable.
 
-    Built as a long table with DataFrame expressions; categorical levels are
-    checked against the training level table with a semi join, so unseen
-    validation values set no level.
+    Built as a long table with DataFrame expressions.  Training rows only have
+    training levels; validation levels are checked against them with a semi join,
+    so unseen values set no level.  Each level is repeated for ``SPREAD`` groups of
+    rows, so that a level most rows have is not one task.
     """
     num = list(roles.numerical)
     cat = list(roles.categorical)
@@ -215,11 +226,13 @@ def encoded_matrix(train: DataFrame, valid: DataFrame, roles: FeatureRoles, key:
                                   F.lit(1.0).alias("value")))
         return df.select(F.lit(name).alias("dataset"), F.col(quote(key)).alias("lineid"), F.inline(F.array(*items)))
 
-    long = entries(train, "train").unionByName(entries(valid, "valid")).where(F.col("value") != 0)
+    long = entries(valid, "valid").where(F.col("value") != 0)
     if cat:
         known = (long_values(train, cat).select("feature", F.concat_ws(".", "feature", F.coalesce("value", F.lit(MISSING_LEVEL))).alias("variable"))
-                 .distinct())
+                 .distinct().withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1)))))
         is_cat = F.col("feature").isin(cat)
-        cat_rows = long.where(is_cat).join(known, ["feature", "variable"], "left_semi")
+        part = F.pmod(F.xxhash64("lineid"), F.lit(SPREAD)).cast("int")
+        cat_rows = long.where(is_cat).withColumn("part", part).join(known, ["feature", "variable", "part"], "left_semi").drop("part")
         long = long.where(~is_cat | F.col("feature").isNull()).unionByName(cat_rows)
+    long = long.unionByName(entries(train, "train").where(F.col("value") != 0))
     return long.select("dataset", "lineid", "variable", "value")

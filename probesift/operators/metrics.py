@@ -133,22 +133,27 @@ def with_empty_keys(metrics: DataFrame, spark_keys: DataFrame, keys: list[str])
 
 
 def approx_roc_auc(df: DataFrame, keys: list[str], score: Column, label: Column,
-                   bins: int = 20000) -> DataFrame:
-    """ROC AUC from equal-width score bins: one aggregation, no sort of distinct scores.
+                   ranges: int = 100, bins: int = 200) -> DataFrame:
+    """ROC AUC from score bins: no sort of distinct scores.
+
+    Approximate quantiles cut each key's scores into ``ranges`` with about equally
+    many rows, and each range into ``bins`` of equal width.  An outlying, infinite
+    or NaN score thus blurs its own range only.
 
     Pairs inside one bin count half, so the error is at most
-    ``sum(p_b * n_b) / (2 * P * N)``; ``max_error`` reports that bound.  With
-    20,000 bins, scores of limited precision (two decimals) are exact.
+    ``sum(p_b * n_b) / (2 * P * N)``; ``max_error`` reports that bound.
     """
     kept = df.where(score.isNotNull() & label.isNotNull()).select(
         *keys, score.cast("double").alias("score"), label.alias("label"))
-    rng = kept.groupBy(*keys).agg(F.min("score").alias("_lo"), F.max("score").alias("_hi"))
-    span = F.col("_hi") - F.col("_lo")
-    b = F.when(span > 0, F.least(F.floor((F.col("score") - F.col("_lo")) / span * bins), F.lit(bins - 1))).otherwise(0)
+    cuts = kept.groupBy(*keys).agg(F.percentile_approx("score", [i / ranges for i in range(ranges + 1)], 10 * ranges).alias("_cuts"))
+    at = F.greatest(F.size(F.filter("_cuts", lambda c: c <= F.col("score"))), F.lit(1))
+    low, high = F.element_at("_cuts", F.col("_at")), F.try_element_at("_cuts", F.col("_at") + 1)
+    inner = F.when((high > low) & (high - low < float("inf")), F.floor((F.col("score") - low) / (high - low) * bins))
+    b = F.col("_at") * bins + F.greatest(F.lit(0), F.least(F.coalesce(inner, F.lit(0)), F.lit(bins - 1)))
     pos = (F.col("label") == 1).cast("long")
-    counts = (kept.join(F.broadcast(rng), keys).groupBy(*keys, b.alias("score"))
+    counts = (kept.join(F.broadcast(cuts), keys).withColumn("_at", at).groupBy(*keys, b.alias("score"))
               .agg(F.sum(pos).alias("p"), F.sum(1 - pos).alias("n")))
-    # at most ``bins`` rows per key, so one window per key is bounded
+    # at most ``ranges * bins`` rows per key, so one window per key is bounded
     w = Window.partitionBy(*keys).orderBy(F.col("score").desc())
     run = (counts
            .withColumn("cp", F.sum("p").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))

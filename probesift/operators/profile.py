@@ -215,7 +215,3 @@ def count_rows(frames: dict[str, DataFrame]) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out.groupBy("dataset").agg(F.count(F.lit(1)).alias("rows"))
-
-
-def value_is_missing(c: Column) -> Column:
-    return c.isNull() | F.isnan(c)

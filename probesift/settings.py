@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 from dataclasses import dataclass, asdict
@@ -45,6 +46,16 @@ def run_folder(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/probesift/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def project_folder(spark: SparkSession, project: str, name: str) -> str:
+    """The lasting place of one output of a project, the same in every run.
+
+    ``project`` names the project, such as the folder of its tables.
+    """
+    project = project.rstrip("/")
+    label = f"{project.rsplit('/', 1)[-1]}-{hashlib.sha256(project.encode()).hexdigest()[:12]}"
+    return f"{shared_dir(spark)}/probesift/projects/{label}/{name}"
+
+
 @dataclass(frozen=True)
 class LearnerSettings:
     """Gradient-boosted tree settings.

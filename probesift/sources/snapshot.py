@@ -1,8 +1,11 @@
 """Parquet snapshots and the cached keyed sample.
 
-A snapshot folder is complete when Spark's commit marker ``_SUCCESS`` exists.
-Writes go through Spark's output committer in parallel, one file per task, and
-replace earlier content.
+Each write to a snapshot's place makes a new version folder ``v=<number>`` there,
+in parallel, one file per task.  A version is complete when Spark's commit marker
+``_SUCCESS`` exists, and readers take the latest complete one.  A write thus
+replaces all earlier content at once, a failed write changes nothing, and jobs
+still reading the version before are not disturbed.  Earlier versions are never
+deleted here; their owner may remove them.
 """
 
 from __future__ import annotations
@@ -29,6 +32,31 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def _listed(spark: SparkSession, root: str) -> list[int]:
+    fs, p = _fs(spark, root)
+    if not fs.exists(p):
+        return []
+    names = [st.getPath().getName() for st in fs.listStatus(p)]
+    return sorted(int(n[2:]) for n in names if n.startswith("v=") and n[2:].isdigit())
+
+
+def versions(spark: SparkSession, root: str, marker: str = "_SUCCESS") -> list[int]:
+    """Numbers of the complete versions at ``root``, ascending."""
+    root = root.rstrip("/")
+    return [v for v in _listed(spark, root) if path_exists(spark, f"{root}/v={v}/{marker}")]
+
+
+def latest_version(spark: SparkSession, root: str, marker: str = "_SUCCESS") -> str | None:
+    """The folder of the latest complete version at ``root``, if there is one."""
+    done = versions(spark, root, marker)
+    return f"{root.rstrip('/')}/v={done[-1]}" if done else None
+
+
+def next_version(spark: SparkSession, root: str) -> str:
+    """The folder for a new version at ``root``, after every complete or broken one."""
+    return f"{root.rstrip('/')}/v={max(_listed(spark, root), default=-1) + 1}"
+
+
 def source_identity(spark: SparkSession, path: str) -> tuple[int, int]:
     """Total size and latest modification time of the files under ``path``."""
     fs, p = _fs(spark, path)
@@ -43,15 +71,17 @@ def source_identity(spark: SparkSession, path: str) -> tuple[int, int]:
 
 def write_snapshot(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` as Parquet at ``path``, replacing earlier content, and read it back."""
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    folder = next_version(df.sparkSession, path)
+    df.write.parquet(folder)
+    return df.sparkSession.read.parquet(folder)
 
 
 def read_snapshot(spark: SparkSession, path: str) -> DataFrame:
-    """Read a complete snapshot folder; fail when it is absent or incomplete."""
-    if not path_exists(spark, f"{path.rstrip('/')}/_SUCCESS"):
+    """Read the snapshot at ``path``; fail when it is absent or incomplete."""
+    folder = latest_version(spark, path)
+    if folder is None:
         raise FileNotFoundError(f"no complete snapshot at {path}")
-    return spark.read.parquet(path)
+    return spark.read.parquet(folder)
 
 
 @dataclass
@@ -78,10 +108,10 @@ def cached_sample(spark: SparkSession, source_path: str, snapshot_root: str, key
     ident = f"{source_path}|{size}|{mtime}|{fraction!r}|{salt}|{key}"
     digest = hashlib.sha256(ident.encode()).hexdigest()[:20]
     path = f"{snapshot_root.rstrip('/')}/sample-{digest}"
-    reused = path_exists(spark, f"{path}/_SUCCESS")
+    reused = latest_version(spark, path) is not None
     if reused:
         log.info("reusing sample snapshot %s", path)
-        rows = spark.read.parquet(path)
+        rows = read_snapshot(spark, path)
     else:
         rows = write_snapshot(sample_rows(spark.read.parquet(source_path), key, fraction, salt), path)
     n = rows.count()

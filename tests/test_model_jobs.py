@@ -8,7 +8,7 @@ QUICK = LearnerSettings(trees=6)
 
 def test_selection_run_reports(spark, data_root):
     d = f"{data_root}/sf0.01"
-    rows = M.selection_run(spark, d, with_curve=False, settings=QUICK).orderBy("report_kind", "model_index").collect()
+    rows = M.selection_run(spark, d, settings=QUICK).orderBy("report_kind", "model_index").collect()
     kinds = [r.report_kind for r in rows]
     assert kinds.count("complete") == 1 and kinds.count("variable_reduction") >= 1
     red = [r for r in rows if r.report_kind == "variable_reduction"]
