@@ -149,6 +149,16 @@ def test_mix_meets_its_targets(spark):
     assert kept["small"] == 400 and 330 < kept["big"] < 470
 
 
+def test_a_stray_document_does_not_shrink_the_mix(spark):
+    schema = "doc_id long, text string, source string, lang string"
+    rows = [(i, prose(i), "web" if i % 10 else "books", "en" if i % 4 else "de") for i in range(4000)]
+    stray = (9999, "five words of another language", "new", "xx")
+    before = mixing.mixed(spark.createDataFrame(rows, schema)).count()
+    after = {r.doc_id: r for r in mixing.mixed(spark.createDataFrame([*rows, stray], schema)).collect()}
+    assert 1800 < before < 2200 and abs(len(after) - before) < 20 and after[9999].probability == 1
+    assert 900 < mixing.mixed(spark.createDataFrame(rows, schema), budget=40_000).count() < 1100
+
+
 @pytest.mark.parametrize("kind", ["toxicity", "quality"])
 def test_held_out_accuracy(spark, data_root, kind):
     folder = f"{data_root}/sf0.1"
