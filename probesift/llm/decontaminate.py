@@ -142,15 +142,20 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, window: int = 10) -
     either table are ignored.  The benchmark is looked up in blocks of
     ``BLOCK_CHARS``, so what is broadcast has a fixed bound.
     """
+    return _searched(docs.select("doc_id", "text"), benchmark, window, keep_text=False)
+
+
+def _searched(docs: DataFrame, benchmark: DataFrame, window: int, keep_text: bool) -> DataFrame:
+    """``docs`` with n_words and matches added, and without their text unless it is to be kept."""
     spark = docs.sparkSession
     items = benchmark.where("item_id is not null and text is not null").select(F.col("item_id").cast("string"), "text")
     chars = items.agg(F.sum(F.length("text"))).first()[0] or 0
     blocks = max(1, math.ceil(chars / BLOCK_CHARS))
-    out = docs.select("doc_id", "text", F.lit(0).cast("long").alias("n_words"), F.array().cast(MATCH).alias("matches"))
+    out = docs.select("*", F.lit(0).cast("long").alias("n_words"), F.array().cast(MATCH).alias("matches"))
     for block in range(blocks):
         rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()
         index = spark.sparkContext.broadcast(index_items([r[0] for r in rows], [r[1] for r in rows], window))
-        kept = out if block < blocks - 1 else out.drop("text")
+        kept = out if keep_text or block < blocks - 1 else out.drop("text")
         out = out.mapInArrow(_search(index, to_arrow_schema(kept.schema)), kept.schema)
     return out
 
@@ -174,9 +179,9 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> Da
 
 
 def remove_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
-    """The documents without any benchmark match, with all their columns."""
-    flagged = contamination(docs, benchmark, window).where("contaminated").select("doc_id").distinct()
-    return docs.join(flagged, docs.doc_id.eqNullSafe(flagged.doc_id), "left_anti")
+    """The documents without any benchmark match, with all their columns; each row is judged by its own text."""
+    found = _searched(docs.select("text", F.struct(*[c for c in docs.columns if c != "text"]).alias("others")), benchmark, window, keep_text=True)
+    return found.where(F.size("matches") == 0).select(*[F.col(c if c == "text" else f"others.{c}") for c in docs.columns])
 
 
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:

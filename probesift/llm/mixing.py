@@ -100,23 +100,26 @@ def mixed(docs: DataFrame, targets: dict[str, DataFrame] | None = None, seed: in
 
     Tokens are words between white space.  Null source or lang is a group of
     its own, and null and empty texts have no tokens and are left out.  Rows
-    that repeat a doc_id are kept or left together; without doc_id, the text
-    decides.  Other columns are ignored.
+    that repeat a doc_id share one draw; without doc_id, the text decides.  Other columns are ignored.
     """
+    return _sampled(docs, F.col("doc_id"), targets, seed, budget).select("doc_id", *CELL, "n_tokens", "probability")
+
+
+def _sampled(docs: DataFrame, carried: Column, targets: dict[str, DataFrame] | None, seed: int, budget: float | None) -> DataFrame:
+    """The sampled rows: the ``carried`` column, their cell, n_tokens and probability."""
     text = F.col("text")
     draw = F.xxhash64(F.lit(seed), F.coalesce(F.col("doc_id").cast("string"), text))
-    sized = docs.select("doc_id", "source", "lang", topic(text).alias("topic"), F.regexp_count(text, F.lit(r"\S++")).cast("long").alias("n_tokens"), draw.alias("draw"))
+    sized = docs.select(carried, "source", "lang", topic(text).alias("topic"), F.regexp_count(text, F.lit(r"\S++")).cast("long").alias("n_tokens"), draw.alias("draw"))
     sized = saved(sized.where("n_tokens > 0"), "sized")
     cells = calibrated(saved(sized.groupBy(*CELL).agg(F.sum("n_tokens").alias("tokens")), "cells"), targets or {}, budget)
     chances = cells.select(*[F.col(c).alias(f"of_{c}") for c in CELL], "probability")
     same = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"of_{c}")) for c in CELL])
-    return sized.join(chances, same).where(F.col("draw") / 2.0**64 + 0.5 < F.col("probability")).select("doc_id", *CELL, "n_tokens", "probability")
+    return sized.join(chances, same).where(F.col("draw") / 2.0**64 + 0.5 < F.col("probability"))
 
 
 def keep_mix(docs: DataFrame, targets: dict[str, DataFrame] | None = None, seed: int = 0, budget: float | None = None) -> DataFrame:
-    """The sampled documents with all their columns."""
-    kept = mixed(docs, targets, seed, budget).select("doc_id").distinct()
-    return docs.join(kept, docs.doc_id.eqNullSafe(kept.doc_id), "left_semi")
+    """The sampled documents with all their columns; each row is drawn by itself."""
+    return _sampled(docs, F.struct(*docs.columns).alias("doc"), targets, seed, budget).select("doc.*")
 
 
 def document_mix(spark: SparkSession, folder: str) -> DataFrame:

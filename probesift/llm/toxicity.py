@@ -138,27 +138,45 @@ def build_index(ids: list, texts: list[str | None], labels: np.ndarray) -> Index
     return index
 
 
+def _scored(known: Index, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, list]]:
+    """Runs of rows with their scores and evidence."""
+    for batch in batches:
+        for rows, data, offsets in pieces(batch):
+            words = split_words(data, offsets, ALPHANUMERIC)
+            doc = words.doc()
+            hits = [(doc[at[place]], number) for at, hashes in terms(words) for place, number in [known.lookup(hashes)]]
+            docs, numbers = (np.concatenate(x) for x in zip(*hits))
+            order = np.argsort(docs, kind="stable")
+            docs, numbers = docs[order], numbers[order]
+            scores, evidence = np.full(rows.num_rows, BASE_RATE), [[] for _ in range(rows.num_rows)]
+            for d in np.unique(docs):
+                near = known.nearest(*known.vector(numbers[np.searchsorted(docs, d) : np.searchsorted(docs, d, "right")]), NEIGHBOURS)
+                scores[d] = (sum(c * known.labels[i] for c, i in near) + BASE_RATE) / (sum(c for c, _ in near) + 1)
+                evidence[d] = [{"doc_id": known.ids[i], "likeness": c, "label": int(known.labels[i])} for c, i in near[:3]]
+            yield rows, scores, evidence
+
+
 def _score(index, schema: pa.Schema, limit: float):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known: Index = index.value
-        for batch in batches:
-            for rows, data, offsets in pieces(batch):
-                words = split_words(data, offsets, ALPHANUMERIC)
-                doc = words.doc()
-                hits = [(doc[at[place]], number) for at, hashes in terms(words) for place, number in [known.lookup(hashes)]]
-                docs, numbers = (np.concatenate(x) for x in zip(*hits))
-                order = np.argsort(docs, kind="stable")
-                docs, numbers = docs[order], numbers[order]
-                scores, evidence = np.full(rows.num_rows, BASE_RATE), [[] for _ in range(rows.num_rows)]
-                for d in np.unique(docs):
-                    near = known.nearest(*known.vector(numbers[np.searchsorted(docs, d) : np.searchsorted(docs, d, "right")]), NEIGHBOURS)
-                    scores[d] = (sum(c * known.labels[i] for c, i in near) + BASE_RATE) / (sum(c for c, _ in near) + 1)
-                    evidence[d] = [{"doc_id": known.ids[i], "likeness": c, "label": int(known.labels[i])} for c, i in near[:3]]
-                yield pa.RecordBatch.from_arrays([rows.column("doc_id"), pa.array(scores), pa.array((scores >= limit).astype(np.int32)),
-                                                  pa.array(evidence, schema.field("evidence").type)], schema=schema)
+        for rows, scores, evidence in _scored(index.value, batches):
+            yield pa.RecordBatch.from_arrays([rows.column("doc_id"), pa.array(scores), pa.array((scores >= limit).astype(np.int32)),
+                                              pa.array(evidence, schema.field("evidence").type)], schema=schema)
     return run
 
 
+def _keep(index, limit: float):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, scores, _ in _scored(index.value, batches):
+            yield rows.filter(pa.array(scores < limit))
+    return run
+
+
+def _learned(docs: DataFrame, labels: DataFrame):
+    """The broadcast index of the labelled examples."""
+    rows = labelled_examples(docs, labels, "toxic", EXAMPLES)
+    return docs.sparkSession.sparkContext.broadcast(build_index([r[0] for r in rows], [r[1] for r in rows], np.array([r[2] for r in rows], int)))
+
+
 def toxicity(docs: DataFrame, labels: DataFrame, limit: float = 0.3) -> DataFrame:
     """Score every document's toxicity by its nearest labelled examples.
 
@@ -171,17 +189,14 @@ def toxicity(docs: DataFrame, labels: DataFrame, limit: float = 0.3) -> DataFram
     and no evidence; without toxic examples every text does.  Repeated rows are
     scored alike.  Other columns are ignored.
     """
-    rows = labelled_examples(docs, labels, "toxic", EXAMPLES)
-    index = docs.sparkSession.sparkContext.broadcast(build_index([r[0] for r in rows], [r[1] for r in rows], np.array([r[2] for r in rows], int)))
     kind = docs.schema["doc_id"].dataType.simpleString()
     empty = docs.sparkSession.createDataFrame([], SCORES.format(kind, kind))
-    return docs.select("doc_id", "text").mapInArrow(_score(index, to_arrow_schema(empty.schema), limit), empty.schema)
+    return docs.select("doc_id", "text").mapInArrow(_score(_learned(docs, labels), to_arrow_schema(empty.schema), limit), empty.schema)
 
 
 def drop_toxic(docs: DataFrame, labels: DataFrame, limit: float = 0.3) -> DataFrame:
-    """The documents that aren't predicted toxic, with all their columns."""
-    flagged = toxicity(docs, labels, limit=limit).where("predicted = 1").select("doc_id")
-    return docs.join(flagged, docs.doc_id.eqNullSafe(flagged.doc_id), "left_anti")
+    """The documents that aren't predicted toxic, with all their columns; each row is judged by its own text."""
+    return docs.mapInArrow(_keep(_learned(docs, labels), limit), docs.schema)
 
 
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:

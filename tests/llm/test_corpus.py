@@ -159,6 +159,20 @@ def test_a_stray_document_does_not_shrink_the_mix(spark):
     assert 900 < mixing.mixed(spark.createDataFrame(rows, schema), budget=40_000).count() < 1100
 
 
+def test_rows_without_or_with_a_shared_id_are_judged_one_by_one(spark):
+    # "vilewort" stands for a toxic word and is made up
+    schema = "doc_id long, text string, source string, lang string"
+    learned = [(i, f"{prose(i)} {'vilewort ' * 3 if i % 2 else ''}", "web", "en") for i in range(40)]
+    clean, toxic = prose(900), f"{prose(901)} vilewort vilewort"
+    docs = spark.createDataFrame([*learned, (None, clean, "web", "en"), (None, toxic, "web", "en"), (77, clean, "web", "en"), (77, toxic, "web", "en"), (None, "", "web", "en")], schema)
+    labels = spark.createDataFrame([(i, i % 2) for i in range(40)], "doc_id long, toxic int")
+    others = lambda rows: sorted((r.doc_id or 0, r.text) for r in rows.where("doc_id is null or doc_id = 77").collect())
+    assert others(toxicity.drop_toxic(docs, labels)) == [(0, ""), (0, clean), (77, clean)]
+    passages = spark.createDataFrame([(1, toxic)], "item_id long, text string")
+    assert others(decontaminate.remove_contaminated(docs, passages)) == [(0, ""), (0, clean), (77, clean)]
+    assert others(mixing.keep_mix(docs, budget=1e9)) == [(0, clean), (0, toxic), (77, clean), (77, toxic)]
+
+
 @pytest.mark.parametrize("kind", ["toxicity", "quality"])
 def test_held_out_accuracy(spark, data_root, kind):
     folder = f"{data_root}/sf0.1"
