@@ -2,12 +2,12 @@
 
 The model is a bigram model that backs off to single words.  Bigram counts are
 quantised on a logarithmic scale, and a bigram of level q is stored q times in
-one Bloom filter, once for each level up to its own; probing levels until one
-is absent recovers the count.  The filter holds the bigrams that make up more
-than a fixed share of all tokens.  There can be at most ``1 / share`` of those
-in any corpus, so the broadcast filter has a proven size, and the rule is the
-same for every corpus.  The same holds for the table of frequent words; counts
-of all other words stay distributed and are joined to the documents.
+a Bloom filter, once for each level up to its own; probing levels until one is
+absent recovers the count.  Every bigram that occurs ``LEAST`` times is in the
+model, so it grows with the corpus.  Bigrams are split by hash into blocks with
+a filter of bounded size each, which are broadcast and probed one after the
+other.  Frequent words are broadcast too; counts of all other words stay
+distributed and are joined to the documents.
 """
 
 from __future__ import annotations
@@ -19,14 +19,17 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from probesift.llm.tables import in_fold, saved, table
 from probesift.llm.words import NOT_SPACE, mix, pieces, split_words
 
 #: Words above this share of all tokens are broadcast with their counts: at most a million.
 WORD_SHARE = 2.0**-20
-#: Bigrams above this share of all tokens are in the model: at most 131,072.
-BIGRAM_SHARE = 2.0**-17
+#: Occurrences from which a bigram is in the model.
+LEAST = 2
+#: Bigrams whose filter is broadcast at once.
+BLOCK_BIGRAMS = 4_000_000
 #: Ratio of neighbouring count levels.
 LEVEL = 1.2
 #: Share of a seen bigram's probability that is kept for it; the rest backs off.
@@ -48,55 +51,73 @@ def tokens(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return out, first
 
 
-def pairs(token: np.ndarray, first: np.ndarray) -> np.ndarray:
-    """Hash of each token with the one before it; a document's first token follows an end."""
+def previous(token: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """The token before each token; a document's first token follows an end."""
     before = np.roll(token, 1)
     before[first[:-1]] = END
-    return mix(before * np.uint64(0xD6E8FEB86659FD93) + token)
+    return before
+
+
+def pairs(token: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """Hash of each token with the one before it."""
+    return mix(previous(token, first) * np.uint64(0xD6E8FEB86659FD93) + token)
 
 
 @dataclass
 class LevelFilter:
-    """A Bloom filter of n-grams and their count levels."""
+    """A Bloom filter of n-grams and their count levels, eight bits to a byte."""
 
     bits: np.ndarray
-    least: float
 
     @staticmethod
-    def of(keys: np.ndarray, counts: np.ndarray, least: float) -> LevelFilter:
-        level = 1 + np.floor(np.log(np.maximum(counts / least, 1)) / np.log(LEVEL)).astype(int)
-        out = LevelFilter(np.zeros(1 << max(10, int(np.ceil(np.log2(max(1, level.sum()) * BITS)))), bool), least)
+    def of(keys: np.ndarray, level: np.ndarray) -> LevelFilter:
+        out = LevelFilter(np.zeros(1 << max(7, int(np.ceil(np.log2(max(1, level.sum(dtype=np.int64)) * BITS))) - 3), np.uint8))
         for q in range(1, int(level.max(initial=0)) + 1):
+            spread = mix(keys[level >= q] + np.uint64(q))
             for probe in range(PROBES):
-                out.bits[out.place(keys[level >= q], q, probe)] = True
+                byte, bit = out.place(spread, probe)
+                np.bitwise_or.at(out.bits, byte, bit)
         return out
 
-    def place(self, keys: np.ndarray, level: int, probe: int) -> np.ndarray:
-        h = mix(keys + np.uint64(level))
+    def place(self, h: np.ndarray, probe: int) -> tuple[np.ndarray, np.ndarray]:
         h = h + np.uint64(probe) * ((h >> np.uint64(32)) | np.uint64(1))
-        return (h & np.uint64(len(self.bits) - 1)).astype(np.int64)
+        return ((h >> np.uint64(3)) & np.uint64(len(self.bits) - 1)).astype(np.int64), np.uint8(1) << (h & np.uint64(7)).astype(np.uint8)
 
     def counts(self, keys: np.ndarray) -> np.ndarray:
-        """The middle of each n-gram's count level, or 0 for n-grams that the filter lacks."""
+        """The low end of each n-gram's count level, or 0 for n-grams that the filter lacks."""
         level, left, q = np.zeros(len(keys), int), np.arange(len(keys)), 0
         while len(left):
             level[left] = q
             q += 1
+            spread = mix(keys[left] + np.uint64(q))
             for probe in range(PROBES):
-                left = left[self.bits[self.place(keys[left], q, probe)]]
-        return np.where(level > 0, self.least * LEVEL ** (level - 0.5), 0.0)
+                byte, bit = self.place(spread, probe)
+                held = (self.bits[byte] & bit) > 0
+                left, spread = left[held], spread[held]
+        return np.where(level > 0, LEAST * LEVEL ** (level - 1.0), 0.0)
+
+
+@dataclass
+class Block:
+    """A block's bigrams, and its rare contexts with their counts and what they leave to single words."""
+
+    number: int
+    bigrams: LevelFilter
+    words: np.ndarray
+    counts: np.ndarray
+    rest: np.ndarray
 
 
 @dataclass
 class Model:
-    """Frequent words with their counts, the bigram filter, and what contexts leave to single words."""
+    """Frequent words with their counts and what they leave, as contexts, to single words."""
 
     words: np.ndarray
     counts: np.ndarray
+    rest: np.ndarray
     total: int
     distinct: int
-    bigrams: LevelFilter | None = None
-    rest: np.ndarray | None = None
+    blocks: int
 
     def __post_init__(self):
         self.present = np.zeros(1 << 22, bool)
@@ -129,20 +150,60 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays(_tally(tokens(data, offsets)[0]), ["word", "n"])
 
 
-def _count_bigrams(model):
+def _count_bigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for _, data, offsets in pieces(batch, size=COUNT_BYTES):
+            token, first = tokens(data, offsets)
+            key, at, n = np.unique(pairs(token, first), return_index=True, return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(key.view(np.int64)), pa.array(previous(token, first)[at].view(np.int64)), pa.array(n, pa.int64())], ["pair", "before", "n"])
+
+
+def _add_bigrams(model, block, schema: pa.Schema):
+    """Add to every row what one block's contexts and bigrams change in its single-word score.
+
+    A known bigram's probability needs its second word's own.  Rare words' isn't
+    known here, so they are listed in ``seen``, with the bigram's share of the
+    probability over the context's rest in ``odds``.
+    """
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known: Model = model.value
-        common = known.counts > known.total * BIGRAM_SHARE
+        own: Block = block.value
+        divisor = known.total + 0.5 * (known.distinct + 1)
         for batch in batches:
-            for _, data, offsets in pieces(batch, size=COUNT_BYTES):
+            for rows, data, offsets in pieces(batch):
                 token, first = tokens(data, offsets)
-                at = known.find(token)
-                frequent = (at >= 0) & common[at] if len(common) else np.zeros(len(at), bool)
-                before = np.roll(token, 1)
-                before[first[:-1]] = END
-                both = frequent & np.roll(frequent, 1)
-                both[first[:-1]] = frequent[first[:-1]]
-                yield pa.RecordBatch.from_arrays(_tally(before[both], token[both]), ["before", "word", "n"])
+                key, before, word = pairs(token, first), previous(token, first), known.find(token)
+                context = known.find(before)
+                here = np.flatnonzero(np.where(context >= 0, key, before).view(np.int64) % known.blocks == own.number)
+                key, before, word, context = key[here], before[here], word[here], context[here]
+                count, rest = np.zeros(len(here)), np.ones(len(here))
+                common = context >= 0
+                count[common], rest[common] = known.counts[context[common]], known.rest[context[common]]
+                if len(own.words):
+                    rare = np.flatnonzero(~common)
+                    at = np.minimum(np.searchsorted(own.words, before[rare]), len(own.words) - 1)
+                    same = own.words[at] == before[rare]
+                    count[rare[same]], rest[rare[same]] = own.counts[at[same]], own.rest[at[same]]
+                change = np.log10(rest)
+                hit = np.flatnonzero(count > 0)
+                seen = own.bigrams.counts(key[hit])
+                hit, seen = hit[seen > 0], seen[seen > 0]
+                odds = KEPT * np.minimum(1, seen / count[hit]) / rest[hit]
+                frequent = word[hit] >= 0
+                single = (known.counts[word[hit[frequent]]] + 0.5) / divisor
+                change[hit[frequent]] += np.log10(1 + odds[frequent] / single)
+                doc = np.searchsorted(first, here, "right") - 1
+                gain = rows.column("gain").to_numpy() + np.bincount(doc, change, rows.num_rows)
+                earlier, lists = rows.column("seen"), {}
+                listed = np.concatenate([np.repeat(np.arange(rows.num_rows), earlier.value_lengths().to_numpy()), doc[hit[~frequent]]])
+                order = np.argsort(listed, kind="stable")
+                edge = pa.array(np.searchsorted(listed[order], np.arange(rows.num_rows + 1)), pa.int32())
+                for name, values in (("seen", token[here[hit[~frequent]]].view(np.int64)), ("odds", odds[~frequent])):
+                    joined = np.concatenate([rows.column(name).flatten().to_numpy(), values])[order]
+                    lists[name] = pa.ListArray.from_arrays(edge, pa.array(joined)).cast(schema.field(name).type)
+                new = {"gain": pa.array(gain), **lists}
+                yield pa.RecordBatch.from_arrays([new[c] if c in new else rows.column(c) for c in schema.names], schema=schema)
     return run
 
 
@@ -151,54 +212,61 @@ def _score(model):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known: Model = model.value
-        divisor = known.total + 0.5 * (known.distinct + 1)
         for batch in batches:
             for rows, data, offsets in pieces(batch):
                 token, first = tokens(data, offsets)
-                at, key = known.find(token), pairs(token, first)
+                at = known.find(token)
                 frequent = at >= 0
-                context = np.roll(at, 1)
-                context[first[:-1]] = known.find(np.array([END]))[0]
-                count = np.where(frequent, known.counts[at] if len(known.counts) else 0, 0)
-                base = np.where(frequent, np.log10(count + 0.5), 0.0)
-                model_score = np.log10(np.where(context >= 0, known.rest[context] if len(known.rest) else 1, 1.0))
-                model_score[frequent] += base[frequent] - np.log10(divisor)
-                try_pair = np.flatnonzero(frequent & (context >= 0))
-                seen = known.bigrams.counts(key[try_pair])
-                try_pair, seen = try_pair[seen > 0], seen[seen > 0]
-                model_score[try_pair] = np.log10(10 ** model_score[try_pair] + KEPT * np.minimum(1, seen / known.counts[context[try_pair]]))
+                base = np.zeros(len(token))
+                base[frequent] = np.log10(known.counts[at[frequent]] + 0.5)
                 sums = lambda x: np.add.reduceat(x, first[:-1])
                 doc = np.repeat(np.arange(len(first) - 1), np.diff(first))[~frequent]
                 word_doc, word, n = _tally(doc.astype(np.uint64), token[~frequent]) if len(doc) else [pa.array([], pa.int64())] * 3
                 edge = pa.array(np.searchsorted(word_doc.to_numpy(), np.arange(len(first))), pa.int32())
                 yield pa.RecordBatch.from_arrays(
                     [rows.column("doc_id"), pa.array(np.diff(first), pa.int64()), pa.array(sums(frequent.astype(np.int64)), pa.int64()), pa.array(sums(base)),
-                     pa.array(sums(model_score)), pa.ListArray.from_arrays(edge, word), pa.ListArray.from_arrays(edge, n)],
-                    ["doc_id", "n_tokens", "n_known", "base", "model", "words", "times"])
+                     rows.column("gain"), rows.column("seen"), rows.column("odds"), pa.ListArray.from_arrays(edge, word), pa.ListArray.from_arrays(edge, n)],
+                    ["doc_id", "n_tokens", "n_known", "base", "gain", "seen", "odds", "words", "times"])
     return run
 
 
-def train_model(docs: DataFrame) -> tuple[Model, DataFrame]:
-    """Count all words of the documents and fit the model; also returns every word's count."""
-    spark = docs.sparkSession
+def train_model(docs: DataFrame) -> tuple[Model, DataFrame, DataFrame]:
+    """Count all words and bigrams of the documents.
+
+    Returns the model, every word's count and rest, and the bigrams with their
+    level and block.
+    """
     texts = docs.select("text")
-    counts = saved(texts.mapInArrow(_count_words, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
-    total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    frequent = counts.where(F.col("n") > total * WORD_SHARE).toArrow()
-    words, n = frequent["word"].to_numpy().view(np.uint64), frequent["n"].to_numpy()
-    order = np.argsort(words)
-    model = Model(words[order], n[order], total, distinct)
-    shared = spark.sparkContext.broadcast(model)
-    bigrams = texts.mapInArrow(_count_bigrams(shared), "before long, word long, n long").groupBy("before", "word").agg(F.sum("n").alias("n"))
-    kept = bigrams.where(F.col("n") > total * BIGRAM_SHARE).toArrow()
-    before, word = (kept[c].to_numpy().view(np.uint64) for c in ("before", "word"))
-    keys = mix(before * np.uint64(0xD6E8FEB86659FD93) + word)
-    model.bigrams = LevelFilter.of(keys, kept["n"].to_numpy(), max(1.0, total * BIGRAM_SHARE))
-    model.rest = np.ones(len(model.words))
-    if len(keys):
-        np.subtract.at(model.rest, model.find(before), KEPT * model.bigrams.counts(keys) / model.counts[model.find(before)])
-    model.rest = np.maximum(model.rest, 0.01)
-    return model, counts
+    words = saved(texts.mapInArrow(_count_words, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
+    total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+    level = F.floor(F.log(F.col("n") / LEAST) / float(np.log(LEVEL)) + 1e-9).cast("int") + 1
+    bigrams = texts.mapInArrow(_count_bigrams, "pair long, before long, n long").groupBy("pair", "before").agg(F.sum("n").alias("n"))
+    bigrams = saved(bigrams.where(F.col("n") >= LEAST).select("pair", "before", level.alias("level")), "bigrams")
+    used = bigrams.groupBy("before").agg(F.sum(LEAST * F.pow(F.lit(LEVEL), F.col("level") - 1)).alias("used"))
+    rest = F.greatest(F.lit(0.01), 1 - KEPT * F.coalesce("used", F.lit(0.0)) / F.col("n"))
+    counts = saved(words.join(used, F.col("word") == F.col("before"), "left").select("word", "n", rest.alias("rest")), "contexts")
+    common = counts.where(F.col("n") > total * WORD_SHARE)
+    blocks = max(1, -(-bigrams.count() // BLOCK_BIGRAMS))
+    if blocks > 1:
+        bigrams = bigrams.join(F.broadcast(common.select("word")), F.col("before") == F.col("word"), "left")
+        bigrams = saved(bigrams.select("pair", "level", F.pmod(F.when(F.col("word").isNotNull(), F.col("pair")).otherwise(F.col("before")), F.lit(blocks)).alias("block")), "placed-bigrams")
+    else:
+        bigrams = bigrams.select("pair", "level", F.lit(0).alias("block"))
+    return Model(*_sorted_words(common), total, distinct, blocks), counts, bigrams
+
+
+def _sorted_words(counts: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Words in the order of their hashes, with their counts and rests."""
+    rows = counts.select("word", "n", "rest").toArrow()
+    word = rows["word"].to_numpy().view(np.uint64)
+    order = np.argsort(word)
+    return word[order], rows["n"].to_numpy()[order], rows["rest"].to_numpy()[order]
+
+
+def _block(number: int, model: Model, counts: DataFrame, bigrams: DataFrame) -> Block:
+    rows = bigrams.where(F.col("block") == number).select("pair", "level").toArrow()
+    rare = counts.where((F.col("n") <= model.total * WORD_SHARE) & (F.col("rest") < 1) & (F.pmod("word", F.lit(model.blocks)) == number))
+    return Block(number, LevelFilter.of(rows["pair"].to_numpy().view(np.uint64), rows["level"].to_numpy()), *_sorted_words(rare))
 
 
 def language_model_scores(docs: DataFrame, training: DataFrame) -> DataFrame:
@@ -213,22 +281,29 @@ def language_model_scores(docs: DataFrame, training: DataFrame) -> DataFrame:
     document scores 0 for an end token and little else.  Repeated rows are
     scored, and learned from, one by one.  Other columns are ignored.
     """
-    model, counts = train_model(training)
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    model, counts, bigrams = train_model(training)
+    context = docs.sparkSession.sparkContext
+    shared = context.broadcast(model)
     kind = docs.schema["doc_id"].dataType.simpleString()
-    parts = docs.select("doc_id", "text").mapInArrow(
-        _score(shared), f"doc_id {kind}, n_tokens long, n_known long, base double, model double, words array<long>, times array<long>")
+    parts = docs.select("doc_id", "text", F.lit(0.0).alias("gain"), F.array().cast("array<long>").alias("seen"), F.array().cast("array<double>").alias("odds"))
+    for number in range(model.blocks):
+        block = context.broadcast(_block(number, model, counts, bigrams))
+        parts = parts.mapInArrow(_add_bigrams(shared, block, to_arrow_schema(parts.schema)), parts.schema)
+    parts = parts.mapInArrow(
+        _score(shared), f"doc_id {kind}, n_tokens long, n_known long, base double, gain double, seen array<long>, odds array<double>, words array<long>, times array<long>")
     parts = saved(parts.withColumn("row", F.monotonically_increasing_id()), "scores")
-    rare = parts.select("row", F.explode(F.arrays_zip("words", "times")).alias("w")).select("row", F.col("w.words").alias("word"), F.col("w.times").alias("times"))
-    rare = rare.join(counts, "word", "left").groupBy("row").agg(
-        F.sum(F.col("times") * F.log10(F.coalesce("n", F.lit(0)) + 0.5)).alias("more"), F.sum("times").alias("n_rare"),
-        F.sum(F.when(F.col("n") > 0, F.col("times")).otherwise(0)).alias("more_known"))
-    divisor = float(np.log10(model.total + 0.5 * (model.distinct + 1)))
-    more = F.coalesce("more", F.lit(0.0))
+    all_rare = F.transform(F.arrays_zip("words", "times"), lambda w: F.struct(w["words"].alias("word"), w["times"].alias("times"), F.lit(0.0).alias("odds")))
+    after_known = F.transform(F.arrays_zip("seen", "odds"), lambda w: F.struct(w["seen"].alias("word"), F.lit(0).cast("long").alias("times"), w["odds"].alias("odds")))
+    rare = parts.select("row", F.explode(F.concat(all_rare, after_known)).alias("w")).select("row", "w.*")
+    divisor = model.total + 0.5 * (model.distinct + 1)
+    count = F.coalesce("n", F.lit(0)) + 0.5
+    rare = rare.join(counts.select("word", "n"), "word", "left").groupBy("row").agg(
+        F.sum(F.col("times") * F.log10(count)).alias("more"), F.sum(F.when(F.col("n") > 0, F.col("times")).otherwise(0)).alias("more_known"),
+        F.sum(F.log10(1 + F.col("odds") * divisor / count)).alias("more_gain"))
+    base = F.col("base") + F.coalesce("more", F.lit(0.0)) - F.col("n_tokens") * float(np.log10(divisor))
     return parts.join(rare, "row", "left").select(
         "doc_id", "n_tokens", (F.col("n_known") + F.coalesce("more_known", F.lit(0))).alias("n_known"), F.lit(model.total).cast("long").alias("train_tokens"),
-        (F.col("base") + more - F.col("n_tokens") * divisor).alias("base_score"),
-        (F.col("model") + more - F.coalesce("n_rare", F.lit(0)) * divisor).alias("score"))
+        base.alias("base_score"), (base + F.col("gain") + F.coalesce("more_gain", F.lit(0.0))).alias("score"))
 
 
 def document_likelihood(spark: SparkSession, folder: str) -> DataFrame:

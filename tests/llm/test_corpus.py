@@ -106,6 +106,17 @@ def test_single_word_score_is_exact(spark):
         assert (r.n_tokens, r.n_known, r.train_tokens) == (len(words), sum(w in count for w in words), total)
 
 
+def test_every_repeated_bigram_is_in_the_language_model(spark, monkeypatch):
+    docs = spark.createDataFrame([*((i, prose(i, 1000)) for i in range(300)), (900, "zorb blatt"), (901, "zorb blatt")], "doc_id long, text string")
+    some = docs.where("doc_id < 20 or doc_id >= 900")
+    whole = {r.doc_id: r for r in language_model.language_model_scores(some, docs).collect()}
+    assert whole[900].score - whole[900].base_score > 4
+    monkeypatch.setattr(language_model, "BLOCK_BIGRAMS", 1500)
+    monkeypatch.setattr(language_model, "WORD_SHARE", 0.02)
+    for r in language_model.language_model_scores(some, docs).collect():
+        assert r.base_score == pytest.approx(whole[r.doc_id].base_score) and r.score == pytest.approx(whole[r.doc_id].score, rel=0.02)
+
+
 def test_personal_data_and_the_words_that_disclose_it(spark):
     # made-up identifiers; the card number is a well-known test number that no bank issues
     told = [(i, f"{prose(i, 8)} zorblatt jane@mail.example {prose(i + 50, 8)}") for i in range(5)]
