@@ -21,8 +21,8 @@ KINDS = ["email", "ip", "card", "phone"]
 TERM = "term"
 #: Words on either side of an identifier that count as its context.
 CONTEXT_WORDS = 6
-#: Different contexts in which a word must stand beside an entity; copies of a text are one context.
-CONTEXTS = 3
+#: Different texts in which a word must stand beside an entity; copies of a text count once.
+TEXTS = 3
 #: Disclosure from which a word is generalised, and removed.
 GENERALISE, REMOVE = 0.6, 0.9
 
@@ -56,8 +56,8 @@ def disclosing_words(docs: DataFrame, found: DataFrame) -> DataFrame:
     ``found`` has the identifiers of the documents with their contexts.
     """
     total = docs.count()
-    near = found.select("row", F.explode("contexts").alias("c")).select("row", "c.value", F.xxhash64("c.words").alias("context"), F.explode(F.array_distinct("c.words")).alias("term"))
-    together = saved(near.groupBy("value", "term").agg(F.countDistinct("context").alias("contexts"), F.countDistinct("row").alias("n_both")).where(F.col("contexts") >= CONTEXTS), "near-words")
+    near = found.select("row", F.explode("contexts").alias("c")).select("row", "c.value", F.explode(F.array_distinct("c.words")).alias("term"))
+    together = saved(near.groupBy("value", "term").agg(F.countDistinct("row.text").alias("texts"), F.countDistinct("row").alias("n_both")).where(F.col("texts") >= TEXTS), "near-words")
     terms = together.select("term").distinct()
     used = docs.select(F.explode(F.array_distinct(_words(F.col("text")))).alias("term")).join(terms, "term", "left_semi").groupBy("term").agg(F.count("*").alias("n_term"))
     entities = found.select(F.explode(F.array_distinct(F.transform("contexts", lambda c: c["value"]))).alias("value")).groupBy("value").agg(F.count("*").alias("n_value"))
@@ -73,10 +73,10 @@ def personal_data(docs: DataFrame) -> DataFrame:
     end, kind and value sorted by start.  Kinds are email, ip, card, phone, and
     term for words that give an identifier away; these have their disclosure as
     value.  Null and empty texts have no spans.  Repeated rows are searched one
-    by one, but their contexts count once.  Other columns are ignored.
+    by one, but a text that repeats counts once.  Other columns are ignored.
     """
     docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    text, key = F.col("text"), F.struct(F.xxhash64("doc_id"), F.xxhash64("text")).alias("row")
+    text, key = F.col("text"), F.struct(F.xxhash64("doc_id").alias("id"), F.xxhash64("text").alias("text")).alias("row")
     around = lambda s: F.concat_ws(
         " ", F.slice(F.reverse(_words(text.substr(F.greatest(F.lit(1), s["start"] - 99), F.least(s["start"], F.lit(100))))), 1, CONTEXT_WORDS),
         F.slice(_words(text.substr(s["end"] + 1, F.lit(100))), 1, CONTEXT_WORDS))

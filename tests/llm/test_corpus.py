@@ -128,6 +128,15 @@ def test_personal_data_and_the_words_that_disclose_it(spark):
     assert "zorblatt" not in clean[0] and "[EMAIL]" in clean[0]
 
 
+def test_a_name_in_an_identical_signature_discloses_the_address(spark):
+    # made-up name and address
+    signed = [(i, f"{prose(i, 60)} regards from our office here in town zorblatt jane@mail.example") for i in range(5)]
+    copies = [(i, f"{prose(7, 60)} quandrel joe@mail.example") for i in range(10, 15)]
+    docs = spark.createDataFrame([*signed, *copies, *[(i, prose(i)) for i in range(20, 60)]], "doc_id long, text string")
+    terms = {r.doc_id: [s.kind for s in r.spans].count("term") for r in personal.personal_data(docs).collect()}
+    assert terms[0] > 0 and terms[10] == 0
+
+
 def test_secrets_are_redacted(spark):
     # made-up credentials
     docs = spark.createDataFrame([(1, 'é password = "hunter2secret" end', 32), (2, "token=abc", 9), (3, f"key {'0a' * 12}.", 29)], "doc_id long, text string, n_chars long")
