@@ -28,8 +28,9 @@ def anchors(text: Column) -> Column:
     """A text's anchors in order, as 32-bit hashes.
 
     Words are runs without white space, cut every 16 characters, so scripts that
-    don't separate words have anchors too.  A text of fewer than ``K`` words is
-    one anchor, and a text without words has none.
+    don't separate words have anchors too.  A text of fewer than ``K`` words, or
+    without any anchor among its k-mers, is one anchor as a whole, and a text
+    without words has none.
     """
     hashes = F.transform(F.regexp_extract_all(text, F.lit(r"\S{1,16}"), F.lit(0)), lambda w: F.xxhash64(w))
 
@@ -39,7 +40,8 @@ def anchors(text: Column) -> Column:
             F.filter(F.sequence(F.lit(0), F.size(h) - K), lambda i: F.least(F.get(p, i), F.get(p, i + K - 2)) <= F.least(*[F.get(p, i + j) for j in range(1, K - 2)])),
             lambda i: F.hash(*[F.get(p, i + j) for j in range(0, K - 1)])))
 
-    return _bound(hashes, lambda h: F.when(F.size(h) >= K, choose(h)).when(F.size(h) > 0, F.array(F.hash(h))).otherwise(F.array().cast("array<int>")))
+    none = F.array().cast("array<int>")
+    return _bound(hashes, lambda h: _bound(F.when(F.size(h) >= K, choose(h)).otherwise(none), lambda found: F.when((F.size(found) > 0) | (F.size(h) == 0), found).otherwise(F.array(F.hash(h)))))
 
 
 def likeness(a: Column, b: Column) -> Column:

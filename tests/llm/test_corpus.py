@@ -155,6 +155,12 @@ def test_fingerprint_of_a_half_replaced_text(spark):
         assert 0.3 < r.near_edited < 0.7 and r.near_next < 0.1
 
 
+def test_short_texts_have_fingerprints_of_their_own(spark):
+    texts = spark.createDataFrame([(i, prose(i, 5 + i % 2)) for i in range(60)], "doc_id long, text string")
+    found = [tuple(r.anchors) for r in fingerprints.fingerprints(texts).collect()]
+    assert all(found) and len(set(found)) == 60
+
+
 def test_licence_spelling_case_and_holder_do_not_matter(spark):
     text = "Copyright (c) 2020 Someone\n\n" + licenses.KNOWN[0][1].replace("sublicense", "sublicence").upper()
     docs = spark.createDataFrame([(1, text), (2, "a line\nreleased under the MIT licence\n"), (3, text + " but not quite")], "doc_id long, text string")
