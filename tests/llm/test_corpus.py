@@ -4,6 +4,7 @@ import hashlib
 import math
 import re
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -175,6 +176,16 @@ def test_mix_meets_its_targets(spark):
     assert kept["small"] == 400 and 330 < kept["big"] < 470
 
 
+def test_whole_texts_of_common_licences_are_known(spark):
+    shared = Path("/usr/share/common-licenses")
+    names = {"Apache-2.0": "Apache-2.0", "GPL-2": "GPL-2.0-only", "GPL-3": "GPL-3.0-only", "LGPL-2.1": "LGPL-2.1-only", "MPL-2.0": "MPL-2.0", "BSD": "BSD-3-Clause"}
+    there = [n for n in names if (shared / n).exists()]
+    docs = spark.createDataFrame([(i, (shared / n).read_text()) for i, n in enumerate(there)], "doc_id long, text string")
+    known = spark.createDataFrame(licenses.KNOWN, "license_id string, text string")
+    assert {r.doc_id: r.license_id for r in licenses.licenses(docs, known).where("line = 0").collect()} == {i: names[n] for i, n in enumerate(there)}
+    assert {"BSD-2-Clause", "Unlicense"} <= {name for name, _ in licenses.KNOWN}
+
+
 def test_a_stray_document_does_not_shrink_the_mix(spark):
     schema = "doc_id long, text string, source string, lang string"
     rows = [(i, prose(i), "web" if i % 10 else "books", "en" if i % 4 else "de") for i in range(4000)]
