@@ -145,3 +145,21 @@ def test_snapshot_jobs_match_sql(spark, data_root, name):
     from tests.oracle import assert_same
     d = f"{data_root}/odd"
     assert_same(getattr(model, name)(spark, d), d, getattr(model, name.upper() + "_SQL"))
+
+
+def test_a_large_file_without_quoted_line_breaks_is_split(spark, tmp_path):
+    from probesift.sources.project import read_delimited
+
+    path = tmp_path / "rows.csv"
+    path.write_text("a|b\n" + "".join(f"{i}|text\n" for i in range(20_000)))
+    sizes = {"spark.sql.files.maxPartitionBytes": "20000", "spark.sql.files.openCostInBytes": "1000"}
+    before = {k: spark.conf.get(k) for k in sizes}
+    try:
+        for k, v in sizes.items():
+            spark.conf.set(k, v)
+        rows = read_delimited(spark, str(path), ["a"], line_breaks=False)
+        assert rows.rdd.getNumPartitions() > 1 and rows.count() == 20_000
+        assert read_delimited(spark, str(path), ["a"]).rdd.getNumPartitions() == 1
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
