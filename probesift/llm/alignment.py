@@ -16,9 +16,11 @@ nothing that grows with the corpus is broadcast.
 from __future__ import annotations
 
 import hashlib
+import json
 import os
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +33,9 @@ from probesift.llm.words import pieces
 
 BYTE_LEVEL, PIECES = "byte_bpe_50k.json", "piece_bpe_32k.model"
 
+#: How byte-level vocabularies of this kind split a text into words before merging bytes.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
 _DOCUMENT = ["n_a", "n_b", "n_groups", "n_links"]
 
 
@@ -51,32 +56,40 @@ def _piece_bytes(piece: str) -> bytes:
 
 
 class Tokenizers:
-    """A byte-level BPE tokenizer (A) and a piece tokenizer (B) with the bytes of their tokens."""
+    """A byte-level BPE tokenizer (A) and a piece tokenizer (B) with the bytes of their tokens.
+
+    A's file must list its merges in the order of their ids, as byte-level vocabularies do.
+    """
 
     def __init__(self, byte_level: bytes, piece_model: bytes):
         import sentencepiece
-        import tokenizers
+        import tiktoken
 
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task per core
-        self.a = tokenizers.Tokenizer.from_buffer(byte_level)
-        self.a.encode_special_tokens = True
-        self.b = sentencepiece.SentencePieceProcessor(model_proto=piece_model)
+        model = json.loads(byte_level)["model"]
+        merged = [model["vocab"][m.replace(" ", "") if isinstance(m, str) else "".join(m)] for m in model["merges"]]
+        if merged != sorted(merged):
+            raise ValueError("the byte-level vocabulary's ids don't follow the order of its merges")
         letters = _byte_letters()
-        names = [self.a.id_to_token(i) for i in range(self.a.get_vocab_size())]
-        self.bytes_a = [bytes(letters[c] for c in name) if all(c in letters for c in name) else name.encode() for name in names]
+        ranks = {bytes(letters[c] for c in name): i for name, i in model["vocab"].items() if i < 256 or i <= merged[-1]}
+        self.a = tiktoken.Encoding("byte-level", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+        self.b = sentencepiece.SentencePieceProcessor(model_proto=piece_model)
         self.bytes_b = [_piece_bytes(self.b.id_to_piece(i)) for i in range(self.b.get_piece_size())]
-        self.length_a = np.array([len(t) for t in self.bytes_a])
+        self.length_a = np.zeros(max(ranks.values()) + 1, np.int64)
+        self.length_a[list(ranks.values())] = [len(t) for t in ranks]
         self.length_b = np.array([len(t) for t in self.bytes_b])
 
     def encode(self, texts: list[str | None]) -> Iterator[tuple[list[int], list[int]]]:
-        """The ids of both for every text; none where a text is empty or a tokenizer changes its bytes."""
-        given = [t or "" for t in texts]
-        both = zip(given, self.a.encode_batch_fast([" " + t for t in given], add_special_tokens=False), self.b.encode(given, num_threads=1))
-        for text, a, b in both:
-            a = a.ids
-            whole = b" " + text.encode()
-            same = text and b"".join(map(self.bytes_a.__getitem__, a)) == whole == b"".join(map(self.bytes_b.__getitem__, b))
-            yield (a, b) if same else ([], [])
+        """The ids of both for every text; none where a text is empty or B changes its bytes, which A never does."""
+        for text in texts:
+            b = self.b.encode(text or "")
+            same = text and b"".join(map(self.bytes_b.__getitem__, b)) == b" " + text.encode()
+            yield (self.a.encode_ordinary(" " + text), b) if same else ([], [])
+
+
+@lru_cache(1)
+def _loaded(byte_level: bytes, piece_model: bytes) -> Tokenizers:
+    """A worker keeps its tokenizers from task to task."""
+    return Tokenizers(byte_level, piece_model)
 
 
 def _near_middle(a: np.ndarray, b: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
@@ -174,8 +187,8 @@ class _Written:
 
 def _blocks(files, kind: pa.DataType):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        both = Tokenizers(*files.value)
-        written = _Written(max(len(both.bytes_a), len(both.bytes_b)))
+        both = _loaded(*files.value)
+        written = _Written(max(len(both.length_a), len(both.length_b)))
         number = TaskContext.get().partitionId() << 32
         for batch in batches:
             for rows, _, _ in pieces(batch):
