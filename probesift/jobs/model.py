@@ -1,8 +1,7 @@
 """Model jobs over the 10% keyed samples of the subscriber tables.
 
 The samples are saved once as snapshots below ``spark.checkpoint.dir`` and
-reused by later jobs; the baseline model is saved there too, so the jobs that
-read it (scores, importance, report) fit it once.
+reused by later jobs.
 """
 
 from __future__ import annotations
@@ -26,6 +25,7 @@ from probesift.operators.dictionary import FeatureRoles
 from probesift.plans import curve as C
 from probesift.plans import elimination as EL
 from probesift.plans import model as MD
+from probesift.plans import together as TG
 from probesift.settings import PROBE, LearnerSettings, project_folder, shared_dir
 from probesift.sources import snapshot as S
 from probesift.sources.reports import write_report_csv
@@ -56,7 +56,11 @@ PARQUET_SINK_SQL = "SELECT * FROM subscriber_train"
 
 @dataclass
 class Inputs:
-    data: MD.ModelData
+    """Typed, labelled datasets and their binned rows, cached for fitting."""
+
+    data: TG.Binned
+    train: DataFrame
+    valid: DataFrame
     roles: FeatureRoles
     ignored: list[str]
     width: int
@@ -72,30 +76,35 @@ def samples(spark: SparkSession, data_dir: str) -> tuple[S.Sample, S.Sample]:
     return tr, va
 
 
-def model_inputs(spark: SparkSession, data_dir: str, with_probe: bool) -> Inputs:
-    """Sampled, typed, labelled and encoded frames, cached for fitting."""
-    tr, va = samples(spark, data_dir)
+def typed(spark: SparkSession, data_dir: str, train: DataFrame, valid: DataFrame, with_probe: bool) -> tuple[DataFrame, DataFrame, FeatureRoles]:
+    """Both datasets typed by the dictionary and labelled, and their features."""
     roles = common.roles(spark, data_dir)
-    trp, vap = P.prepare_dataset(tr.rows, roles), P.prepare_dataset(va.rows, roles)
-    mapping = P.label_mapping(trp, common.TARGET)
-    trl = P.encode_label(trp, common.TARGET, mapping)
-    val = P.encode_label(vap, common.TARGET, mapping)
-    ignored = P.ignored_columns(tr.rows.columns, roles)
-    width = len(tr.rows.columns)
+    train, valid = P.prepare_dataset(train, roles), P.prepare_dataset(valid, roles)
+    mapping = P.label_mapping(train, common.TARGET)
+    train, valid = (P.encode_label(t, common.TARGET, mapping) for t in (train, valid))
     if with_probe:
-        trl, val = P.add_probe(trl, common.KEY), P.add_probe(val, common.KEY)
-        roles = roles.with_probe()
-        width += 1
-    data = MD.prepare_model_data(trl, val, roles, common.KEY)
-    return Inputs(data, roles, ignored, width, f"{tr.path}|{va.path}|probe={with_probe}")
+        return P.add_probe(train, common.KEY), P.add_probe(valid, common.KEY), roles.with_probe()
+    return train, valid, roles
+
 
+def inputs_of(spark: SparkSession, data_dir: str, train: DataFrame, valid: DataFrame, with_probe: bool, identity: str, models: int = 1) -> Inputs:
+    """Model inputs of any training and validation rows of the subscriber tables."""
+    columns = train.columns
+    train, valid, roles = typed(spark, data_dir, train, valid, with_probe)
+    data = TG.bin_datasets(train, valid, roles, common.KEY, models)
+    return Inputs(data, train, valid, roles, P.ignored_columns(columns, roles), len(columns) + with_probe, f"{identity}|probe={with_probe}")
+
+
+def model_inputs(spark: SparkSession, data_dir: str, with_probe: bool, models: int = 1) -> Inputs:
+    """Inputs from the saved samples, for about ``models`` models at a time."""
+    tr, va = samples(spark, data_dir)
+    return inputs_of(spark, data_dir, tr.rows, va.rows, with_probe, f"{tr.path}|{va.path}", models)
 
-def baseline(spark: SparkSession, data_dir: str, settings: LearnerSettings = LearnerSettings()):
-    """The baseline model on every feature without the probe (fitted once, then loaded)."""
+
+def baseline(spark: SparkSession, data_dir: str, settings: LearnerSettings = LearnerSettings()) -> tuple[Inputs, MD.FittedModel]:
+    """The baseline model on every feature without the probe."""
     inp = model_inputs(spark, data_dir, with_probe=False)
-    store = f"{shared_dir(spark)}/probesift/models"
-    fitted = MD.fit_or_load(inp.data, inp.roles, settings, store, inp.identity)
-    return inp, fitted
+    return inp, inp.data.fit(inp.roles, settings)
 
 
 REPORT_SCHEMA = T.StructType([
@@ -125,7 +134,7 @@ def fit_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
     inp, fitted = baseline(spark, data_dir)
     inp.data.unpersist()
     s = LearnerSettings()
-    row = (s.trees, s.max_depth, sorted(inp.roles.features), len(fitted.variables), inp.data.train_rows,
+    row = (s.trees, s.max_depth, sorted(inp.roles.features), len(fitted.variables), inp.train.count(),
            fitted.metrics["auc_train"], fitted.metrics["auc_valid"])
     return spark.createDataFrame([row], "trees int, max_depth int, features array<string>, variables int, "
                                         "train_rows bigint, auc_train double, auc_valid double")
@@ -134,7 +143,10 @@ def fit_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The baseline model's churn probability for every sample row."""
     inp, fitted = baseline(spark, data_dir)
-    return MD.score(inp.data, fitted).select("dataset", F.col(common.KEY).alias("lineid"), "label", "score")
+    inp.data.unpersist()
+    train, valid = (fitted.model.score(t, [common.KEY, "label"]) for t in (inp.train, inp.valid))
+    return (train.select(F.lit("train").alias("dataset"), "*").union(valid.select(F.lit("valid").alias("dataset"), "*"))
+            .withColumnRenamed(common.KEY, "lineid"))
 
 
 def variable_importance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -206,21 +218,17 @@ def resolved_prefixes(spark: SparkSession, data_dir: str) -> list[tuple[int, lis
 
 
 def curve_of(spark: SparkSession, data_dir: str, inp: Inputs, prefixes: list[tuple[int, list[str]]],
-             settings: LearnerSettings, parallel_fits: int = 8) -> DataFrame:
-    """The forward curve over ``prefixes``, keeping finished fits for the same inputs."""
+             settings: LearnerSettings) -> DataFrame:
+    """The forward curve over ``prefixes``, kept for the same inputs."""
     work = hashlib.sha256(repr((inp.identity, inp.roles, settings, prefixes)).encode()).hexdigest()[:20]
-    return C.forward_curve(inp.data, inp.roles, prefixes, inp.width, settings, parallel_fits,
-                           progress=project_folder(spark, data_dir, f"curve-{work}"))
-
+    return C.forward_curve(inp.data, prefixes, inp.width, settings, kept=project_folder(spark, data_dir, f"curve-{work}"))
 
-def forward_curve(spark: SparkSession, data_dir: str, parallel_fits: int = 8,
-                  settings: LearnerSettings = LearnerSettings()) -> DataFrame:
-    """One fresh fit per prefix of every accepted ranking, written as the curve report.
 
-    Finished fits are kept, so a curve that was stopped goes on where it was.
-    """
-    inp = model_inputs(spark, data_dir, with_probe=False)
-    curve = curve_of(spark, data_dir, inp, resolved_prefixes(spark, data_dir), settings, parallel_fits)
+def forward_curve(spark: SparkSession, data_dir: str, settings: LearnerSettings = LearnerSettings()) -> DataFrame:
+    """One fresh fit per prefix of every accepted ranking, written as the curve report."""
+    prefixes = resolved_prefixes(spark, data_dir)
+    inp = model_inputs(spark, data_dir, with_probe=False, models=len(prefixes))
+    curve = curve_of(spark, data_dir, inp, prefixes, settings)
     inp.data.unpersist()
     write_report_csv(curve.drop("written_at"), project_folder(spark, data_dir, "model_one_to_one"))
     return curve.select("ranking_id", "prefix_len", "newvar_used", "vars_used", "number_vars_used",
