@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from probesift.jobs import common
+from probesift.operators import association as A
 from probesift.operators import dictionary as D
 from probesift.operators import metrics as M
 from probesift.operators import prepare as P
@@ -498,3 +499,16 @@ def numeric_imputation_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill value and missing count of every numerical feature."""
     tr, _, roles = _prepared(spark, data_dir)
     return Q.numeric_imputation_values(tr, list(roles.numerical))
+
+
+def feature_redundancy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How strongly each pair of features is associated in the training data."""
+    roles = common.roles(spark, data_dir)
+    return A.feature_redundancy(P.prepare_dataset(common.train(spark, data_dir), roles), roles)
+
+
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each feature has moved from its training distribution in every month of validation data."""
+    roles = common.roles(spark, data_dir)
+    train, valid = (P.prepare_dataset(t, roles) for t in (common.train(spark, data_dir), common.valid(spark, data_dir)))
+    return A.feature_drift(train, valid, roles, "snapshotmonth")

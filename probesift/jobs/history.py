@@ -309,6 +309,11 @@ def elimination_outcome(spark: SparkSession, data_dir: str) -> DataFrame:
     return H.elimination_outcome(common.reports(spark, data_dir), common.entry_names(spark, data_dir))
 
 
+def selection_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What changed from each logged selection run of a project to the next."""
+    return H.selection_changes(common.reports(spark, data_dir), common.entry_names(spark, data_dir))
+
+
 def elimination_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each unfinished run resumes and which features stay active."""
     return H.elimination_resume(common.reports(spark, data_dir), common.entry_names(spark, data_dir))

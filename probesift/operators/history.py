@@ -175,6 +175,28 @@ def elimination_outcome(reports: DataFrame, features: list[str], limit: float =
                     F.sort_array(F.array_except(_string_array(features), removed)).alias("selected"))
 
 
+def selection_changes(reports: DataFrame, features: list[str], limit: float = DEFAULT_LIMIT) -> DataFrame:
+    """Compare each run's selection with that of its project's run before: features gained and lost, and quality.
+
+    A run belongs to the project of its earliest current row (the smallest name if there are
+    several).  Its validation AUC is that of the round which its selection comes from: the last
+    that passes, or the first if none does.
+    """
+    first = (current_reports(reports, ["project"]).groupBy("run_id").agg(F.min(F.struct("written_at", "project")).alias("first"))
+             .select("run_id", "first.project", F.col("first.written_at").alias("started_at")))
+    passing = F.when(F.col("auc_train") >= limit, F.col("round"))
+    auc = rounds(reports).groupBy("run_id").agg(
+        F.when(F.max(passing).isNotNull(), F.max_by("auc_valid", passing)).otherwise(F.min_by("auc_valid", "round")).alias("auc_valid"))
+    runs = elimination_outcome(reports, features, limit).select("run_id", "selected").join(auc, "run_id").join(first, "run_id")
+    order = Window.partitionBy("project").orderBy("started_at", "run_id")
+    before = F.lag(F.struct("run_id", "selected", "auc_valid")).over(order)
+    return runs.withColumn("before", before).select(
+        "run_id", "project", F.col("before.run_id").alias("previous_run_id"),
+        F.sort_array(F.array_except("selected", "before.selected")).alias("gained"),
+        F.sort_array(F.array_except("before.selected", "selected")).alias("lost"),
+        "auc_valid", (F.col("auc_valid") - F.col("before.auc_valid")).alias("auc_valid_change"))
+
+
 def elimination_resume(reports: DataFrame, features: list[str], limit: float = DEFAULT_LIMIT) -> DataFrame:
     """Where each unfinished run resumes: next round, the pending removals and the active features."""
     o = _run_outcomes(reports, limit).where(F.col("stop_reason") == "incomplete")

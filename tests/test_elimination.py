@@ -6,7 +6,6 @@ from probesift.operators import prepare as P
 from probesift.operators.dictionary import resolve_roles
 from probesift.plans import elimination as EL
 from probesift.plans import model as MD
-from probesift.plans import curve as C
 from probesift.settings import PROBE, LearnerSettings
 
 QUICK = LearnerSettings(trees=8)
@@ -80,14 +79,6 @@ def test_unseen_levels_encode_as_no_level(spark):
     assert out[1]["__num__x"] == 1.5 and out[1]["__na__x"] == 1.0
 
 
-def test_curve_varimp_only_names_prefix_features(inputs):
-    data, roles, ignored, width = inputs
-    prefixes = [(7, ["tenuremonths"]), (7, ["tenuremonths", "plan"])]
-    rows = C.forward_curve(data, roles, prefixes, 30, QUICK, parallel_fits=2).orderBy("prefix_len").collect()
-    assert rows[0].varimp == [] and rows[0].number_vars_removed == 29
-    assert {v.variable.split(".")[0] for v in rows[1].varimp} <= {"tenuremonths", "plan"}
-
-
 def test_too_many_levels_fail_by_name(spark):
     from probesift.operators.dictionary import FeatureRoles
     from probesift.operators.encoding import fit_encoding

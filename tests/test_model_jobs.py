@@ -29,7 +29,7 @@ def test_forward_curve_rows(spark, data_root):
     from probesift.jobs import ranking as R
     d = f"{data_root}/sf0.01"
     want = {(r.ranking_id, r.prefix_len): list(r.features) for r in R.ranking_prefixes(spark, d).collect()}
-    rows = M.forward_curve(spark, d, parallel_fits=8, settings=QUICK).collect()
+    rows = M.forward_curve(spark, d, settings=QUICK).collect()
     assert {(r.ranking_id, r.prefix_len) for r in rows} == set(want)
     for r in rows:
         assert list(r.vars_used) == want[(r.ranking_id, r.prefix_len)]
