@@ -10,6 +10,7 @@ from probesift.plans import curve as C
 from probesift.plans import elimination as EL
 from probesift.plans import together as TG
 from probesift.plans.model import prepare_model_data
+from probesift.plans.selector import ProbeSelector
 from probesift.settings import PROBE, LearnerSettings
 
 QUICK = LearnerSettings(trees=12)
@@ -87,3 +88,19 @@ def test_curve_names_prefix_features_only(binned):
 def test_elimination_drops_noise_and_keeps_drivers(binned):
     res = EL.probe_elimination(binned, ROLES, [], 6, QUICK, limit=0.7)
     assert {"fee", "plan"} <= set(res.selected) and PROBE not in res.selected
+
+
+def test_selector_works_in_a_pipeline_and_survives_a_save(spark, halves, tmp_path):
+    from pyspark.ml import Pipeline, PipelineModel
+    from pyspark.ml.feature import SQLTransformer
+
+    rows = halves[0].withColumn("later", F.lit(False)).union(halves[1].withColumn("later", F.lit(True))).drop(PROBE)
+    selector = ProbeSelector(categoricalCols=["plan", "c.d"], numericalCols=["fee", "age"], validationIndicatorCol="later", policy="summed", limit=0.7, trees=12)
+    selector.save(f"{tmp_path}/selector")
+    pipeline = Pipeline(stages=[ProbeSelector.load(f"{tmp_path}/selector"), SQLTransformer(statement="SELECT * FROM __THIS__ WHERE fee > 0.5")])
+    fitted = pipeline.fit(rows)
+    fitted.save(f"{tmp_path}/fitted")
+    loaded = PipelineModel.load(f"{tmp_path}/fitted")
+    selected = loaded.stages[0].selected
+    assert {"fee", "plan"} <= set(selected) and selected == fitted.stages[0].selected
+    assert loaded.transform(rows).columns == [c for c in rows.columns if c in {"key", "label", "later", *selected}]
