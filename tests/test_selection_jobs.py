@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 from probesift.jobs import common, history, model, selection
 from probesift.operators.metrics import binary_metrics
-from probesift.settings import LearnerSettings
+from probesift.plans.selector import ProbeSelectorModel
+from probesift.settings import LearnerSettings, project_folder
+from probesift.sources.snapshot import latest_version, read_snapshot
 
 QUICK = LearnerSettings(trees=6)
 
@@ -49,6 +51,22 @@ def test_first_part_selects_what_probe_elimination_does(spark, sf):
     assert {r.feature for r in rows if r.times_selected} >= set(usual)
 
 
+def test_reduced_datasets_hold_the_selected_features_of_every_row(spark, sf):
+    selected = set(selection.selected_features(spark, sf, QUICK))
+    rows = selection.reduced_datasets(spark, sf, QUICK)
+    assert rows.groupBy("dataset").count().orderBy("dataset").collect() == [("train", common.train(spark, sf).count()), ("valid", common.valid(spark, sf).count())]
+    lists = rows.select(F.concat("categorical.feature", "numerical.feature").alias("f")).distinct().collect()
+    assert len(lists) == 1 and set(lists[0].f) == selected
+    folder = latest_version(spark, project_folder(spark, sf, "selection"), "metadata/_SUCCESS")
+    saved = ProbeSelectorModel.load(folder)
+    train = common.train(spark, sf)
+    again = selection.reduce_rows(train.select(F.lit(1).alias("extra"), *[F.col(c).alias(c.upper()) for c in reversed(train.columns)]), saved)
+    written = read_snapshot(spark, project_folder(spark, sf, "reduced_train"))
+    assert again.columns == written.columns and again.exceptAll(written).count() == 0
+    with pytest.raises(ValueError, match=sorted(selected)[0]):
+        selection.reduce_rows(train.drop(sorted(selected)[0]), saved)
+
+
 def test_changes_between_runs(spark, sf):
     rows = history.selection_changes(spark, sf).collect()
     outcome = {r.run_id: set(r.selected) for r in history.elimination_outcome(spark, sf).collect()}
