@@ -59,7 +59,8 @@ def disclosing_words(docs: DataFrame, found: DataFrame) -> DataFrame:
     near = found.select("row", F.explode("contexts").alias("c")).select("row", "c.value", F.explode(F.array_distinct("c.words")).alias("term"))
     together = saved(near.groupBy("value", "term").agg(F.countDistinct("row.text").alias("texts"), F.countDistinct("row").alias("n_both")).where(F.col("texts") >= TEXTS), "near-words")
     terms = together.select("term").distinct()
-    used = docs.select(F.explode(F.array_distinct(_words(F.col("text")))).alias("term")).join(terms, "term", "left_semi").groupBy("term").agg(F.count("*").alias("n_term"))
+    # an inner join, which stays above the counts: a semi join would be moved below them
+    used = docs.select(F.explode(F.array_distinct(_words(F.col("text")))).alias("term")).groupBy("term").agg(F.count("*").alias("n_term")).join(terms, "term")
     entities = found.select(F.explode(F.array_distinct(F.transform("contexts", lambda c: c["value"]))).alias("value")).groupBy("value").agg(F.count("*").alias("n_value"))
     content = F.log2(F.lit(float(total)) / F.col("n_value"))
     shared = F.log2(F.col("n_both") * F.lit(float(total)) / (F.col("n_value") * F.col("n_term")))
