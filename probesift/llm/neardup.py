@@ -12,8 +12,10 @@ Equal sets are one class from the start.  Within a band's bucket, members are
 compared with one pivot, the document that shares most with others, as the
 original of many edited copies does.  A group of thousands of copies thus costs
 a few comparisons per copy instead of all pairs.  Members that are still apart
-are compared with each other only if they share one of their rarest shingles:
-two sets with similarity 0.8 must share one among the rarest fifth of either.
+are compared by how they differ from the pivot.  Two sets with similarity 0.8
+differ in at most a ninth of their summed sizes, so a set further than that from
+the pivot shares some of its differences with every set it is linked to, and one
+of these is among the rarest.  Text that the whole group shares makes no pairs.
 """
 
 from __future__ import annotations
@@ -128,15 +130,59 @@ def _confirm(percent: int):
     return run
 
 
-def _each_shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for whole in batches:
-        for at in range(0, whole.num_rows, 500):
-            batch = whole.slice(at, 500)
-            sets = [np.frombuffer(x, np.int64) for x in batch.column("shingles").to_pylist()]
-            sizes = np.array([len(x) for x in sets])
-            row = pa.array(np.repeat(np.arange(len(sets)), sizes))
-            yield pa.RecordBatch.from_arrays([batch.column("node").take(row), batch.column("component").take(row), pa.array(np.repeat(sizes, sizes), pa.int64()),
-                                              pa.array(np.concatenate(sets))], ["node", "component", "n", "shingle"])
+def _differences(percent: int):
+    """Where each member's set differs from its pivot's, a row per shingle.
+
+    ``near`` tells whether the two are linked, ``size`` counts the differences,
+    and ``apart`` and ``close`` are how many of the rarest ones can hold the
+    first that a linked set shares, if that set is unlinked or linked to the pivot.
+    """
+    gap, both = 100 - percent, 100 + percent
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in batches:
+            for at in range(0, whole.num_rows, 500):
+                batch = whole.slice(at, 500)
+                sets, pivots = ([np.frombuffer(x, np.uint64) for x in batch.column(c).to_pylist()] for c in ("shingles", "pivot"))
+                apart = [np.setxor1d(a, b, assume_unique=True) for a, b in zip(sets, pivots)]
+                n, m, size = (np.array([len(x) for x in x_], np.int64) for x_ in (sets, pivots, apart))
+                near = size * both <= gap * (n + m)
+                most = n * gap // percent
+                shared = np.maximum((size * both + gap * (m - n)) // (2 * both) + 1, size - most)
+                shared_near = np.maximum(-((gap * (n + m) - size * both) // (2 * both)), size - most)
+                out_of_reach = near | (100 * size > gap * (n + m + size))
+                row = np.repeat(np.arange(len(sets)), size)
+                numbers = {"anchor": np.array([mix(x).sum(dtype=np.uint64) for x in pivots], np.uint64).view(np.int64),
+                           "member": np.array([mix(x).sum(dtype=np.uint64) for x in sets], np.uint64).view(np.int64),
+                           "n": n, "size": size, "apart": size - shared + 1, "close": np.where(out_of_reach, 0, size - shared_near + 1)}
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("node").take(pa.array(row)), batch.column("component").take(pa.array(row)), pa.array(near[row]),
+                     *(pa.array(x[row]) for x in numbers.values()), pa.array(np.concatenate(apart).view(np.int64))],
+                    ["node", "component", "near", *numbers, "shingle"])
+    return run
+
+
+def _leftover_pairs(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs around one pivot that may be linked though not both are linked to the pivot.
+
+    ``members`` has first (the pivot), node and component.  Text that all of a
+    group share never makes a pair: only differences from the pivot count.
+    """
+    node = members.schema["node"].dataType.simpleString()
+    held = members.where("node <> first").join(sets.select("node", "shingles"), "node")
+    held = held.join(sets.select(F.col("node").alias("first"), F.col("shingles").alias("pivot")), "first").select("node", "component", "shingles", "pivot")
+    rows = saved(held.mapInArrow(_differences(percent), f"node {node}, component {node}, near boolean, anchor long, member long, n long, size long, "
+                                                        "apart long, close long, shingle long"), "differences")
+    place = ["anchor", "shingle"]
+    used = rows.groupBy(*place).agg(F.count("*").alias("used"), F.min("component").alias("low"), F.max("component").alias("high"))
+    rank = F.row_number().over(Window.partitionBy("anchor", "member", "node", "component").orderBy("used", "shingle"))
+    rare = rows.join(used, place).withColumn("rank", rank).where("rank <= greatest(apart, close) and low <> high").drop("used", "low", "high", "member")
+    rare = saved(rare, "rare-differences")
+    # the first difference that two sets share leaves room behind it for all others they must share
+    room = f"2 * {100 + percent} * (1 + least(a.size - a.rank, b.size - b.rank)) >= {100 + percent} * (a.size + b.size) - {100 - percent} * (a.n + b.n)"
+    pairs = rare.where("rank <= apart").alias("a").join(rare.where("not near").alias("b"), F.expr(
+        f"a.anchor = b.anchor and a.shingle = b.shingle and a.component <> b.component and (a.near or b.rank <= b.apart and a.node < b.node) and {room}"))
+    return pairs.selectExpr("a.node a", "a.n n_a", "b.node b", "b.n n_b")
 
 
 def near_duplicate_links(docs: DataFrame, classes: DataFrame, width: int, percent: int) -> DataFrame:
@@ -147,10 +193,10 @@ def near_duplicate_links(docs: DataFrame, classes: DataFrame, width: int, percen
     buckets = members.groupBy("bucket").agg(F.count("*").alias("members")).where("members > 1")
     shared = saved(members.join(buckets, "bucket"), "shared-buckets")
     centrality = shared.groupBy("node").agg(F.sum("members").alias("centrality"))
-    placed = saved(shared.join(centrality, "node"), "buckets")
-    pivots = placed.groupBy("bucket").agg(F.max(F.struct("centrality", "node", "n")).alias("pivot"))
-    active = placed.drop("centrality").join(pivots, "bucket").select("*", F.col("pivot.node").alias("first"), F.col("pivot.n").alias("n_first"))
-    wanted = active.select(F.col("node").alias("doc_id")).distinct()
+    pivots = shared.join(centrality, "node").groupBy("bucket").agg(F.max(F.struct("centrality", "node", "n")).alias("pivot"))
+    around = shared.join(pivots, "bucket").select(F.col("pivot.node").alias("first"), F.col("pivot.n").alias("n_first"), "node", "n")
+    around = saved(around.distinct(), "pivots")
+    wanted = around.select(F.col("node").alias("doc_id")).distinct()
     sets = saved(docs.join(wanted, "doc_id", "left_semi").select("doc_id", "text").mapInArrow(_sets(width), f"node {node}, sketch binary, shingles binary"), "shingles")
 
     def links(pairs: DataFrame) -> DataFrame:
@@ -160,19 +206,10 @@ def near_duplicate_links(docs: DataFrame, classes: DataFrame, width: int, percen
             pairs = pairs.join(sets.select(*[F.col(c).alias(side if c == "node" else f"{c}_{side}") for c in sets.columns]), side)
         return pairs.mapInArrow(_confirm(percent), f"a {node}, b {node}")
 
-    found = connected_components(links(active.where("node <> first").selectExpr("first a", "n_first n_a", "node b", "n n_b")))
-    named = lambda: F.coalesce("component", "node").alias("component")
-    placed = active.join(found, "node", "left").select("bucket", "node", named())
-    open_buckets = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
-    open_nodes = placed.join(open_buckets, "bucket", "left_semi").select("node", "component").distinct()
-    shingles = saved(sets.join(open_nodes, "node").select("node", "component", "shingles").mapInArrow(_each_shingle, f"node {node}, component {node}, n long, shingle long"), "open-shingles")
-    common = shingles.groupBy("shingle").agg(F.count("*").alias("used"), F.min("component").alias("low"), F.max("component").alias("high"))
-    rank = F.row_number().over(Window.partitionBy("node").orderBy("used", "shingle"))
-    rare = shingles.join(common, "shingle").withColumn("rank", rank).where(F.col("rank") <= F.col("n") - F.ceil(F.col("n") * percent / 100) + 1)
-    rare = saved(rare.where("low <> high").select("shingle", "node", "component", "n"), "rare-shingles")
-    pairs = rare.alias("a").join(rare.alias("b"), F.expr(
-        f"a.shingle = b.shingle and a.component < b.component and least(a.n, b.n) * 100 >= greatest(a.n, b.n) * {percent}"))
-    more = links(pairs.selectExpr("a.node a", "a.n n_a", "b.node b", "b.n n_b"))
+    found = connected_components(links(around.where("node <> first").selectExpr("first a", "n_first n_a", "node b", "n n_b")))
+    placed = around.join(found, "node", "left").select("first", "node", F.coalesce("component", "node").alias("component"))
+    unsettled = placed.groupBy("first").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
+    more = links(_leftover_pairs(placed.join(unsettled, "first", "left_semi"), sets, percent))
     return connected_components(more.union(found.select("node", "component")))
 
 
@@ -201,9 +238,17 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
 
 
 def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
-    """One document of each group of near duplicates, with all its columns."""
-    dropped = near_duplicates(docs, width, percent).where("not kept").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    """One document of each group of near duplicates, with all its columns.
+
+    Every row counts by its own text, whether it lacks a doc_id or shares it with
+    other rows.  Rows with null, empty and blank texts all stay.
+    """
+    row = "row"
+    while row in {c.lower() for c in docs.columns}:
+        row += "_"
+    rows = saved(docs.withColumn(row, F.monotonically_increasing_id()), "numbered")
+    dropped = near_duplicates(rows.select(F.col(row).alias("doc_id"), "text"), width, percent).where("not kept")
+    return rows.join(dropped.select(F.col("doc_id").alias(row)), row, "left_anti").select(*docs.columns)
 
 
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:

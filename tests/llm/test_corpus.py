@@ -77,6 +77,39 @@ def test_near_duplicates_match_all_pairs(spark):
     assert got == dict(enumerate(least))
 
 
+def test_large_group_of_edited_copies_matches_all_pairs(spark):
+    rng = np.random.default_rng(5)
+    words = [f"w{i}" for i in range(3000)]
+    base, texts = list(rng.choice(words, 250)), []
+    for i in range(240):
+        copy = list(base)
+        for at in rng.integers(0, 240, rng.integers(2, 13)):
+            copy[at : at + rng.integers(0, 3)] = rng.choice(words, rng.integers(0, 3))
+        texts.append(copy)
+        if i % 6 == 0:
+            texts.append([*copy[:-3], *rng.choice(words, int(rng.integers(1, 40)))])
+    sets = [{tuple(w[i : i + 5]) for i in range(len(w) - 4)} for w in texts]
+    least = list(range(len(sets)))
+    near = [(i, j) for i, a in enumerate(sets) for j, b in enumerate(sets[:i]) if 100 * len(a & b) >= 80 * len(a | b)]
+    before = None
+    while before != least:
+        before = list(least)
+        for i, j in near:
+            least[i] = least[j] = min(least[i], least[j])
+    docs = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(texts)], "doc_id long, text string")
+    assert 20 < len(set(least)) < 200
+    assert {r.doc_id: r.component_id for r in neardup.near_duplicates(docs).collect()} == dict(enumerate(least))
+
+
+def test_near_duplicates_are_dropped_row_by_row(spark):
+    text, other = prose(1), prose(2)
+    rows = [(None, text, 1), (None, text + " ben", 2), (None, other, 3), (5, prose(3), 4), (5, text, 5), (6, "", 6), (6, None, 7), (None, "", 8)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, row long")
+    kept = [r.row for r in neardup.drop_near_duplicates(docs).collect()]
+    assert sorted(set(kept) - {1, 2, 5}) == [3, 4, 6, 7, 8] and len(kept) == 6
+    assert neardup.drop_near_duplicates(docs.limit(0)).count() == 0
+
+
 def test_benchmark_passages_are_found_with_their_places(spark):
     item = prose(7, 14)
     docs = spark.createDataFrame([(1, f"ben {item} dun"), (2, item.upper().replace(" ", ", ")), (3, " ".join(item.split()[:9])), (4, "short item")], "doc_id long, text string")
