@@ -91,6 +91,10 @@ DIGESTS = {
 
 _COPYRIGHT = r"(?im)^\W*(?:copyright\s*(?:\(c\)|©|[0-9]{4})|\(c\)\s*[0-9]{4}|©|all rights reserved).*$"
 
+#: Titles above short licences, and marks before the conditions of the BSD licences, in canonical form.
+_TITLE = r"^(?:the )?(?:mit|isc|(?:new |simplified )?bsd(?: [023] clause)?) license(?: (?:mit|isc))? (?=permission|redistribution)"
+_MARK = r"\b[0-9a-z] (?=redistributions of source code must|redistributions in binary form must|neither the name of)"
+
 
 def canonical_lines(text: Column) -> Column:
     """A text's lines in canonical form, without copyright lines; positions are kept."""
@@ -100,13 +104,19 @@ def canonical_lines(text: Column) -> Column:
     return F.transform(F.split(plain, "\n"), lambda line: F.trim(line))
 
 
+def canonical_whole(lines: Column) -> Column:
+    """A whole text in canonical form, without a title and list marks, which differ from copy to copy."""
+    whole = F.regexp_replace(F.array_join(F.filter(lines, lambda x: x != ""), " "), _TITLE, "")
+    return F.when(whole.contains("redistributions of source code must"), F.regexp_replace(whole, _MARK, "")).otherwise(whole)
+
+
 def digest(canonical: Column) -> Column:
     return F.sha2(canonical.cast("binary"), 256)
 
 
 def known_digests(known: DataFrame) -> DataFrame:
     """Digests of known licences, given as license_id and text; nulls and blank texts are left out."""
-    whole = F.array_join(F.filter(canonical_lines(F.col("text")), lambda x: x != ""), " ")
+    whole = canonical_whole(canonical_lines(F.col("text")))
     return known.select("license_id", whole.alias("whole")).where("license_id is not null and whole <> ''").select("license_id", digest(F.col("whole")).alias("digest")).distinct()
 
 
@@ -122,7 +132,7 @@ def licenses(docs: DataFrame, known: DataFrame, digests: dict[str, list[str]] |
     listed = [(i, d) for i, found in (DIGESTS if digests is None else digests).items() for d in found]
     wanted = known_digests(known).union(docs.sparkSession.createDataFrame(listed, "license_id string, digest string")).distinct()
     lines = docs.select("doc_id", canonical_lines(F.col("text")).alias("lines"))
-    whole = F.array_join(F.filter("lines", lambda x: x != ""), " ")
+    whole = canonical_whole(F.col("lines"))
     parts = lines.select("doc_id", F.posexplode(F.concat(F.array(whole), F.when(F.size("lines") > 1, F.col("lines")).otherwise(F.array().cast("array<string>")))).alias("line", "canonical"))
     return parts.where("canonical <> ''").select("doc_id", "line", digest(F.col("canonical")).alias("digest")).join(F.broadcast(wanted), "digest").select("doc_id", "license_id", "line")
 

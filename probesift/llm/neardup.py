@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from probesift.llm.components import connected_components
-from probesift.llm.tables import saved, table
+from probesift.llm.tables import saved, table, unused
 from probesift.llm.words import NOT_SPACE, mix, pieces, split_words
 
 REGISTERS, ROWS = 240, 6
@@ -243,9 +243,7 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) ->
     Every row counts by its own text, whether it lacks a doc_id or shares it with
     other rows.  Rows with null, empty and blank texts all stay.
     """
-    row = "row"
-    while row in {c.lower() for c in docs.columns}:
-        row += "_"
+    row = unused(docs, "row")
     rows = saved(docs.withColumn(row, F.monotonically_increasing_id()), "numbered")
     dropped = near_duplicates(rows.select(F.col(row).alias("doc_id"), "text"), width, percent).where("not kept")
     return rows.join(dropped.select(F.col("doc_id").alias(row)), row, "left_anti").select(*docs.columns)

@@ -4,6 +4,8 @@ Three patterns find assigned passwords and tokens, access keys and long hex
 strings.  A conditional random field learns from these finds what secrets look
 like and where they stand: each word is tagged as the begin or inside of a
 secret, or outside, from its shape, its neighbours and the digits in its file.
+Texts with finds are learned from again with bare random keys at other places
+instead, so that the field also tags keys that no telling word announces.
 Words whose outside score can't be overturned by any transition split a text
 into short runs, so Viterbi decoding visits few words and is still exact.
 """
@@ -20,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from probesift.llm.spans import listed, replaced
-from probesift.llm.tables import labelled_examples, table
+from probesift.llm.tables import labelled_examples, table, unused
 from probesift.llm.words import NOT_SPACE, Words, pieces, split_words, text_bytes
 
 #: Patterns by kind, and the test that a match must pass.
@@ -35,7 +37,12 @@ HINTS = (b"password", b"passwd", b"secret", b"token", b"apikey", b"api_key", b"a
 HINT = r"(?i)password|passwd|secret|token|api_?key|AKIA|[0-9a-f]{24}"
 #: Most documents with and without a hint to learn from.
 EXAMPLES = {1: 1500, 0: 700}
-SEGMENT, SEGMENTS, STEPS, RATE = 24, 4000, 60, 0.15
+SEGMENT, SEGMENTS, STEPS, RATE = 24, 6000, 60, 0.15
+#: Texts with bare keys to learn from.
+BARE = 1500
+#: Characters of the bare keys that training texts get, and beginnings that some of them have.
+ALPHABETS = ("0123456789abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ", "0123456789abcdefghijklmnopqrstuvwxyz", "0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZ")
+BEGINNINGS = ("", "", "sk_", "pk-", "key_", "ghx_")
 #: How much likelier, as a logarithm, a word must be part of a secret than not to be tagged.
 CAUTION = 2.0
 
@@ -100,18 +107,42 @@ def features(words: Words) -> np.ndarray:
     return np.stack([c + s for c, s in zip(columns, _SHIFTS)], axis=1).astype(np.int32)
 
 
+def disguised(text: str, spans: list[tuple[int, int, str]], random: np.random.Generator) -> tuple[str, list[tuple[int, int, str]]]:
+    """The text without its secrets but with as many bare random keys between its words, and their spans."""
+    kept, at = [], 0
+    for start, _, end in spans:
+        kept.append(text[at:max(at, start)])
+        at = max(at, end)
+    words = "".join([*kept, text[at:]]).split()
+    places = set(random.integers(0, len(words) + 1, len(spans)).tolist())
+    out, found, length = [], [], 0
+    for i in range(len(words) + 1):
+        if i in places:
+            key = str(random.choice(BEGINNINGS)) + "".join(random.choice(list(ALPHABETS[random.integers(len(ALPHABETS))]), random.integers(16, 41)))
+            found.append((length, 0, length + len(key)))
+            out.append(key)
+            length += len(key) + 1
+        if i < len(words):
+            out.append(words[i])
+            length += len(words[i]) + 1
+    return " ".join(out), found
+
+
 def train(texts: list[str | None], seed: int = 3) -> tuple[np.ndarray, np.ndarray]:
-    """Fit feature weights and transitions to the patterns' finds, by maximum likelihood.
+    """Fit feature weights and transitions to the patterns' finds and to bare keys, by maximum likelihood.
 
     Texts are cut into segments.  All those with a secret or a number are used,
     and others up to ``SEGMENTS``.
     """
     random = np.random.default_rng(seed)
     inputs, targets = [], []
-    for text in texts:
+    examples = [(text, base_spans(text or "")) for text in texts]
+    told = [e for e in examples if e[1]]
+    examples += [disguised(*told[i % len(told)], random) for i in range(BARE if told else 0)]
+    for text, spans in examples:
         words = split_words(*text_bytes(pa.array([text], pa.string())), NOT_SPACE)
         tags = np.zeros(len(words.hash), np.int64)
-        for start, _, end in base_spans(text or ""):
+        for start, _, end in spans:
             low, high = (len((text or "")[:at].encode()) for at in (start, end))
             first, last = np.searchsorted(words.end, low, "right"), np.searchsorted(words.start, high, "left")
             tags[first:last] = np.where(tags[first:last] > 0, tags[first:last], INSIDE)
@@ -194,7 +225,7 @@ def decode(words: Words, weights: np.ndarray, moves: np.ndarray) -> np.ndarray:
     return tags
 
 
-def _find(model):
+def _find(model, into: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows, data, offsets in pieces(batch):
@@ -221,34 +252,36 @@ def _find(model):
                     spans[d] = [{"kind": k, "start": s, "end": e} for s, e, k in sorted(found, key=lambda x: (x[0], rank(x[2])))]
                 kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))
                 columns = [rows.column(c) for c in rows.schema.names]
-                yield pa.RecordBatch.from_arrays([*columns, pa.array(spans, kind)], [*rows.schema.names, "secret_spans"])
+                yield pa.RecordBatch.from_arrays([*columns, pa.array(spans, kind)], [*rows.schema.names, into])
     return run
 
 
-def find_secrets(docs: DataFrame) -> DataFrame:
-    """Add ``secret_spans`` to every document: kind, start and end in characters, end exclusive.
+def find_secrets(docs: DataFrame, into: str = "secret_spans") -> DataFrame:
+    """Add the column ``into`` to every document: kind, start and end in characters, end exclusive.
 
     Kinds are assign, access and hex for the fixed patterns, and tagged for
     words that only the random field takes for a secret.  ``docs`` needs doc_id
-    and text; all its columns are kept, but an earlier ``secret_spans`` is
+    and text; all its columns are kept, but an earlier column ``into`` is
     replaced.  Null and empty texts have no spans; repeated rows are searched
     alike.  Where the patterns find nothing to learn from, nothing is tagged.
     """
-    docs = docs.drop("secret_spans")
+    docs = docs.drop(into)
     hints = docs.select("doc_id", F.coalesce(F.col("text").rlike(HINT), F.lit(False)).cast("int").alias("hint"))
     rows = labelled_examples(docs, hints, "hint", EXAMPLES)
     model = docs.sparkSession.sparkContext.broadcast(train([r[1] for r in rows]))
-    added = docs.select(F.array().cast("array<struct<kind:string,start:int,end:int>>").alias("secret_spans")).schema
-    return docs.mapInArrow(_find(model), StructType([*docs.schema, *added]))
+    added = docs.select(F.array().cast("array<struct<kind:string,start:int,end:int>>").alias(into)).schema
+    return docs.mapInArrow(_find(model, into), StructType([*docs.schema, *added]))
 
 
 def redact_secrets(docs: DataFrame) -> DataFrame:
     """The documents with every secret in their text replaced by ``[SECRET]``.
 
-    ``n_chars``, where there is one, follows the new text.
+    ``n_chars``, where there is one, follows the new text.  Every row stays, and
+    null and empty texts stay as they are.
     """
-    found = find_secrets(docs)
-    spans = F.col("secret_spans")
+    into = unused(docs, "secret_spans")
+    found = find_secrets(docs, into)
+    spans = F.col(into)
     clean = replaced(F.col("text"), spans, lambda span: F.lit("[SECRET]"))
     hit = F.size(spans) > 0
     out = found.withColumn("text", F.when(hit, clean).otherwise(F.col("text")))

@@ -179,6 +179,24 @@ def test_secrets_are_redacted(spark):
     assert got[2].text == "token=abc" and got[3].text == "key [SECRET]."
 
 
+def test_keys_that_no_pattern_matches_are_tagged(spark):
+    # made-up passwords and keys
+    rng = np.random.default_rng(8)
+    letters = list("abcdefghjkmnpqrstuvwxyzABCDEFGHJKLMNPQRSTUVWXYZ23456789")
+    key = lambda: "".join(rng.choice(letters, rng.integers(18, 38)))
+    told = [(i, f"{prose(i)} password = {key()} {prose(i + 1000)}") for i in range(150)]
+    bare = [(i, f"{prose(i)} {key()} {prose(i + 1000)}") for i in range(1000, 1100)]
+    clean = [(i, f"{prose(i)} 2024-05-{i % 28 + 1} {i * 37} Ben's {prose(i + 1000)} v1.{i}") for i in range(2000, 5000)]
+    docs = spark.createDataFrame([*told, *bare, *clean], "doc_id long, text string")
+    tagged = {r.doc_id for r in secrets.find_secrets(docs).where("exists(secret_spans, x -> x.kind = 'tagged')").collect()}
+    assert len(tagged & {i for i, _ in bare}) > len(bare) / 2 and not tagged & {i for i, _ in clean}
+
+
+def test_a_column_named_like_the_spans_survives_redaction(spark):
+    docs = spark.createDataFrame([(1, "token=abcdefgh", "mine"), (2, None, None)], "doc_id long, text string, secret_spans string")
+    assert sorted(tuple(r) for r in secrets.redact_secrets(docs).collect()) == [(1, "[SECRET]", "mine"), (2, None, None)]
+
+
 def test_fingerprint_of_a_half_replaced_text(spark):
     texts = [prose(i, 200) for i in range(30)]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
@@ -202,6 +220,17 @@ def test_licence_spelling_case_and_holder_do_not_matter(spark):
     assert {(r.doc_id, r.license_id, r.line) for r in licenses.licenses(docs, known).collect() if r.line in (0, 2)} == {(1, "MIT", 0), (2, "MIT", 2)}
 
 
+def test_titles_and_list_marks_do_not_hide_a_licence(spark):
+    text = {name: body for name, body in reversed(licenses.KNOWN) if len(body) > 300}
+    bullets = text["BSD-3-Clause"]
+    for mark in ("1. ", "2. ", "3. "):
+        bullets = bullets.replace(mark, "\n* ")
+    texts = ["The MIT License (MIT)\n\nCopyright (c) 2020 Someone\n\n" + text["MIT"].removeprefix("MIT License "), "ISC License\n\n" + text["ISC"], bullets, "The MIT License (MIT)"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    known = spark.createDataFrame(licenses.KNOWN, "license_id string, text string")
+    assert {r.doc_id: r.license_id for r in licenses.licenses(docs, known).where("line = 0").collect()} == {0: "MIT", 1: "ISC", 2: "BSD-3-Clause"}
+
+
 def test_mix_meets_its_targets(spark):
     docs = spark.createDataFrame([(i, prose(i), "big" if i % 10 else "small", "en") for i in range(4000)], "doc_id long, text string, source string, lang string")
     target = spark.createDataFrame([("big", 0.5), ("small", 0.5)], "source string, share double")
