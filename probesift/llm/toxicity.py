@@ -1,13 +1,15 @@
 """Toxicity by nearest labelled examples.
 
-Documents are TF-IDF vectors over terms that labelled toxic examples use far
-more often than others: whole words and word beginnings, so that inflected
-forms meet.  A document's score is the vote of its nearest examples by exact
-cosine, weighted by likeness, with the base rate as one more voter.
-
-The examples' inverted index keeps, for every term, its largest weight in each
-block of examples.  These bounds order the blocks, and a search ends at the
-first block that can't hold a nearer example, so the result is exact.
+Documents are TF-IDF vectors over the whole vocabulary of the labelled examples:
+words and word beginnings, so that inflected forms meet.  Terms count for more
+the more toxic examples prefer them.  A document's score is the vote of its
+nearest examples by exact cosine, weighted by likeness, with the usual share of
+toxic text as one more voter.
+
+The examples' inverted index keeps every term's examples and its largest weight
+in each block of examples.  A search adds up a document's heaviest terms, bounds
+what the others can add by the block maxima, and computes the full cosine of the
+examples that can still be among the nearest.  So the result is exact.
 """
 
 from __future__ import annotations
@@ -30,6 +32,10 @@ EXAMPLES = {1: 2500, 0: 4000}
 BEGINNINGS = (4, 5, 6, 7)
 BLOCK = 64
 NEIGHBOURS = 15
+#: Length of the part of a document's vector whose postings a search leaves to the bounds.
+TAIL = 0.1
+#: Weight of terms that toxic examples don't prefer, and the log ratio of rates from which they do.
+NEUTRAL, PREFERRED = 0.01, 0.5
 #: Label of the voter that every document has: the usual share of toxic text.
 BASE_RATE = 0.03
 SCORES = "doc_id {}, score double, predicted int, evidence array<struct<doc_id:{},likeness:double,label:int>>"
@@ -50,92 +56,125 @@ def terms(words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
             yield at, mix(key + np.uint64(n + 1))
 
 
+def spans(start: np.ndarray, count: np.ndarray) -> np.ndarray:
+    """The places ``start[i] : start[i] + count[i]`` of all i, one after the other."""
+    return np.repeat(start - np.cumsum(count) + count, count) + np.arange(count.sum())
+
+
+@dataclass
+class Lists:
+    """Numbers and weights of many keys; key ``k`` has the places ``first[k]:first[k + 1]``."""
+
+    first: np.ndarray
+    number: np.ndarray
+    weight: np.ndarray
+
+    @classmethod
+    def of(cls, keys: np.ndarray, number: np.ndarray, weight: np.ndarray, n: int) -> Lists:
+        order = np.argsort(keys, kind="stable")
+        return cls(np.concatenate([[0], np.cumsum(np.bincount(keys, minlength=n))]), number[order].astype(np.int32), weight[order].astype(np.float32))
+
+    def sums(self, keys: np.ndarray, weight: np.ndarray, n: int) -> np.ndarray:
+        """For each number below ``n``, the sum of its weights under ``keys`` times theirs."""
+        count = self.first[keys + 1] - self.first[keys]
+        at = spans(self.first[keys], count)
+        return np.bincount(self.number[at], self.weight[at] * np.repeat(weight, count), n)
+
+
 @dataclass
 class Index:
-    """Labelled examples as postings with block maxima."""
+    """Labelled examples with words: postings and block maxima by term, and terms by example."""
 
     terms: np.ndarray
-    present: np.ndarray
-    idf: np.ndarray
+    weight: np.ndarray
     labels: np.ndarray
     ids: list
-    weights: np.ndarray
-    block_max: np.ndarray
+    postings: Lists
+    maxima: Lists
+    examples: Lists
 
     def lookup(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Places of the hashes that are terms of the index, and their term numbers."""
-        maybe = np.flatnonzero(self.present[(hashes & np.uint64(len(self.present) - 1)).astype(np.int64)])
-        if not len(maybe) or not len(self.terms):
+        if not len(self.terms):
             return np.zeros(0, np.int64), np.zeros(0, np.int64)
-        number = np.minimum(np.searchsorted(self.terms, hashes[maybe]), len(self.terms) - 1)
-        same = self.terms[number] == hashes[maybe]
-        return maybe[same], number[same]
+        number = np.minimum(np.searchsorted(self.terms, hashes), len(self.terms) - 1)
+        same = np.flatnonzero(self.terms[number] == hashes)
+        return same, number[same]
 
     def vector(self, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Term numbers and unit-length weights of one document's term occurrences."""
         number, count = np.unique(numbers, return_counts=True)
-        weight = (1 + np.log(count)) * self.idf[number]
+        weight = (1 + np.log(count)) * self.weight[number]
         return number, weight / np.sqrt((weight**2).sum())
 
+    def cosines(self, number: np.ndarray, weight: np.ndarray, examples: np.ndarray) -> np.ndarray:
+        """Exact cosines of one document and some examples."""
+        count = self.examples.first[examples + 1] - self.examples.first[examples]
+        at = spans(self.examples.first[examples], count)
+        place = np.minimum(np.searchsorted(number, self.examples.number[at]), len(number) - 1)
+        shared = np.flatnonzero(number[place] == self.examples.number[at])
+        products = weight[place[shared]] * self.examples.weight[at[shared]]
+        return np.round(np.bincount(np.repeat(np.arange(len(examples)), count)[shared], products, len(examples)), 6)
+
     def nearest(self, number: np.ndarray, weight: np.ndarray, k: int) -> list[tuple[float, int]]:
         """The ``k`` examples with the largest cosine above 0, ties by position."""
-        bounds = weight @ self.block_max[number]
-        best: list[tuple[float, int]] = []
-        for block in np.argsort(-bounds, kind="stable"):
-            if bounds[block] <= 0 or len(best) == k and bounds[block] < -best[-1][0] - 1e-9:
-                break
-            low = block * BLOCK
-            cosine = np.round(weight @ self.weights[number, low : low + BLOCK], 9)
-            near = np.flatnonzero(cosine > 0)
-            best = sorted(best + [(-float(cosine[i]), int(low + i)) for i in near])[:k]
-        return [(-c, i) for c, i in best]
+        n = len(self.labels)
+        order = np.argsort(-weight, kind="stable")
+        rest = 1 - np.cumsum(weight[order] ** 2)
+        cut = 1 + int(np.argmax(rest <= TAIL**2))
+        head, tail = order[:cut], order[cut:]
+        partial = self.postings.sums(number[head], weight[head], n)
+        bound = self.maxima.sums(number[tail], weight[tail], -(-n // BLOCK))
+        most = partial + np.minimum(bound, np.sqrt(max(rest[cut - 1], 0)))[np.arange(n) // BLOCK]
+        first = np.argpartition(-partial, k - 1)[:k] if n > k else np.arange(n)
+        least = self.cosines(number, weight, first).min()
+        near = np.flatnonzero((most >= least - 1e-5) & (most > 0))
+        cosine = self.cosines(number, weight, near)
+        return [(float(cosine[i]), int(near[i])) for i in np.lexsort((near, -cosine))[:k] if cosine[i] > 0]
 
 
 def build_index(ids: list, texts: list[str | None], labels: np.ndarray) -> Index:
-    """Choose the terms and index the examples.
+    """Index every example that has words.
 
-    Examples that share their smallest word-pair hash are copies or near copies
-    with a high chance; one of them is kept, so a copied text doesn't make its
-    own words look toxic.  A term is used if at least three toxic examples and
-    two per cent of them have it, at eight times the rate of other examples.
+    A term weighs its inverse document frequency times how much more often toxic
+    examples have it.  For these two counts, examples of a class that share their
+    smallest word-pair hash are copies or near copies with a high chance and count
+    once, so a copied text doesn't make its own words look toxic.
     """
-    groups, seen, kept = [], set(), []
+    found, rows, counted, seen = [], [], [], set()
     for i, text in enumerate(texts):
+        groups, least = [], []
         for _, data, offsets in pieces(pa.RecordBatch.from_arrays([pa.array([text], pa.string())], ["text"])):
             words = split_words(data, offsets, ALPHANUMERIC)
             pairs = mix(words.hash[:-1] * np.uint64(3) + words.hash[1:]) if len(words.hash) > 1 else words.hash
-            if not len(pairs) or (int(labels[i]), int(pairs.min())) in seen:
-                continue
-            seen.add((int(labels[i]), int(pairs.min())))
-            kept.append(i)
-            groups.append(np.concatenate([h for _, h in terms(words)]))
-    labels = np.asarray(labels)[kept] if kept else np.zeros(0, int)
-    toxic = max(1, int(labels.sum()))
-    other = max(1, len(labels) - toxic)
-    uniques = [np.unique(g) for g in groups]
-    count = lambda label: np.unique(np.concatenate([u for u, y in zip(uniques, labels) if y == label] or [np.zeros(0, np.uint64)]), return_counts=True)
-    (found, in_toxic), (clean, in_clean) = count(1), count(0)
-    at = np.minimum(np.searchsorted(clean, found), max(0, len(clean) - 1))
-    against = np.where(clean[at] == found, in_clean[at], 0) if len(clean) else np.zeros(len(found))
-    chosen = (in_toxic >= max(3, 0.02 * toxic)) & (in_toxic / toxic >= 8 * (against + 0.5) / other)
-    vocabulary = found[chosen]
-    idf = np.log((1 + len(labels)) / (in_toxic[chosen] + against[chosen]))
-    present = np.zeros(1 << 20, bool)
-    present[(vocabulary & np.uint64(len(present) - 1)).astype(np.int64)] = True
-    index = Index(vocabulary, present, idf, np.zeros(0, int), [], np.zeros((len(vocabulary), 0)), np.zeros((len(vocabulary), 0)))
-    columns, rows = [], []
-    for i, group in enumerate(groups):
-        _, numbers = index.lookup(group)
-        if len(numbers):
-            columns.append(index.vector(numbers))
+            if len(pairs):
+                least.append(int(pairs.min()))
+                groups.append(np.concatenate([h for _, h in terms(words)]))
+        if groups:
+            found.append(np.unique(np.concatenate(groups), return_counts=True))
             rows.append(i)
-    blocks = -(-len(rows) // BLOCK)
-    weights = np.zeros((len(vocabulary), blocks * BLOCK))
-    for place, (number, weight) in enumerate(columns):
-        weights[number, place] = weight
-    index.weights, index.block_max = weights, weights.reshape(len(vocabulary), blocks, BLOCK).max(axis=2) if blocks else np.zeros((len(vocabulary), 0))
-    index.labels, index.ids = labels[rows], [ids[kept[i]] for i in rows]
-    return index
+            counted.append((int(labels[i]), min(least)) not in seen)
+            seen.add((int(labels[i]), min(least)))
+    n, labels, counted = len(rows), np.asarray(labels, int)[rows], np.array(counted, bool)
+    hashes = np.concatenate([h for h, _ in found] or [np.zeros(0, np.uint64)])
+    example = np.repeat(np.arange(n), [len(h) for h, _ in found])
+    vocabulary, term = np.unique(hashes, return_inverse=True)
+    of = lambda label: np.bincount(term[(counted & (labels == label))[example]], minlength=len(vocabulary))
+    toxic, other = of(1), of(0)
+    n_toxic, n_other = (int((counted & (labels == y)).sum()) for y in (1, 0))
+    ratio = np.log((toxic + 0.5) / (n_toxic + 1)) - np.log((other + 0.5) / (n_other + 1))
+    # a copy may have terms that no counted example has
+    idf = np.log((1 + n_toxic + n_other) / np.maximum(toxic + other, 1))
+    weights = idf * (NEUTRAL + np.maximum(ratio - PREFERRED, 0))
+    weight = (1 + np.log(np.concatenate([c for _, c in found] or [np.zeros(0)]))) * weights[term]
+    weight /= np.sqrt(np.bincount(example, weight**2, n))[example]
+    postings = Lists.of(term, example, weight, len(vocabulary))
+    key = np.repeat(np.arange(len(vocabulary)), np.diff(postings.first))
+    block = postings.number // BLOCK
+    starts = np.flatnonzero(np.diff(key, prepend=-1) | np.diff(block, prepend=-1))
+    highest = np.maximum.reduceat(postings.weight, starts) if len(starts) else postings.weight
+    return Index(vocabulary, weights, labels, [ids[i] for i in rows], postings,
+                 Lists.of(key[starts], block[starts], highest, len(vocabulary)), Lists.of(example, term, weight, n))
 
 
 def _scored(known: Index, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, list]]:
@@ -185,8 +224,8 @@ def toxicity(docs: DataFrame, labels: DataFrame, limit: float = 0.3) -> DataFram
     of ``docs``: doc_id, score from 0 to 1, predicted (1 from ``limit`` on) and
     evidence, the three nearest examples.
 
-    Null and empty texts, and texts without any toxic term, get a score near 0
-    and no evidence; without toxic examples every text does.  Repeated rows are
+    Null and empty texts, and texts that share no term with an example, get a
+    score near 0 and no evidence; without toxic examples every score is near 0.  Repeated rows are
     scored alike.  Other columns are ignored.
     """
     kind = docs.schema["doc_id"].dataType.simpleString()

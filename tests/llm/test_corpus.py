@@ -291,3 +291,24 @@ def test_tokens_ignore_only_ascii_space_and_case(spark):
     words = split_words(*text_bytes(pa.array(texts)), NOT_SPACE)
     assert np.diff(words.first).tolist() == [len(re.findall(r"[^\x20\x09-\x0D]+", t or "")) for t in texts]
     assert (words.hash[:2] == words.hash[2:4]).all() and words.hash[4] != words.hash[5]
+
+
+def test_nearest_examples_match_brute_force_cosine():
+    rng = np.random.default_rng(5)
+    # "vilewort" stands for a toxic word and is made up
+    texts = [f"{prose(i, int(rng.integers(1, 60)))} {'vilewort ' * (i % 3 == 0)}" for i in range(400)] + ["", None, prose(7, 20), prose(7, 20)]
+    labels = np.array([int(i % 3 == 0) for i in range(400)] + [0, 1, 0, 0])
+    index = toxicity.build_index(list(range(len(texts))), texts, labels)
+    assert index.ids == [i for i, t in enumerate(texts) if t]
+    full = np.zeros((len(index.ids), len(index.terms)))
+    for i in range(len(index.ids)):
+        at = slice(index.examples.first[i], index.examples.first[i + 1])
+        full[i, index.examples.number[at]] = index.examples.weight[at]
+    assert np.allclose((full**2).sum(axis=1), 1, atol=1e-5)
+    for _ in range(200):
+        number, weight = index.vector(rng.choice(len(index.terms), int(rng.integers(1, 80))))
+        cosine = full[:, number] @ weight
+        near = index.nearest(number, weight, 15)
+        best = np.sort(cosine[cosine > 5e-7])[::-1][:15]
+        assert np.allclose([c for c, _ in near], best, atol=2e-6)
+        assert np.allclose([cosine[i] for _, i in near], best, atol=2e-6)
