@@ -28,14 +28,14 @@ from probesift.llm.words import ALPHANUMERIC, Words, mix, pieces, split_words
 
 #: Most labelled examples of each class that the index holds.
 EXAMPLES = {1: 2500, 0: 4000}
-#: Lengths in bytes of the word beginnings that count as terms.
-BEGINNINGS = (4, 5, 6, 7)
+#: Lengths in bytes of the word beginnings that count as terms beside whole words.
+BEGINNINGS = (5,)
 BLOCK = 64
 NEIGHBOURS = 15
 #: Length of the part of a document's vector whose postings a search leaves to the bounds.
-TAIL = 0.1
+TAIL = 0.02
 #: Weight of terms that toxic examples don't prefer, and the log ratio of rates from which they do.
-NEUTRAL, PREFERRED = 0.01, 0.5
+NEUTRAL, PREFERRED = 0.001, 0.5
 #: Label of the voter that every document has: the usual share of toxic text.
 BASE_RATE = 0.03
 SCORES = "doc_id {}, score double, predicted int, evidence array<struct<doc_id:{},likeness:double,label:int>>"
@@ -93,6 +93,10 @@ class Index:
     maxima: Lists
     examples: Lists
 
+    def __post_init__(self):
+        self.query = np.zeros(len(self.terms), np.float32)
+        self.length, self.spread = np.diff(self.examples.first), np.diff(self.postings.first)
+
     def lookup(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Places of the hashes that are terms of the index, and their term numbers."""
         if not len(self.terms):
@@ -107,14 +111,14 @@ class Index:
         weight = (1 + np.log(count)) * self.weight[number]
         return number, weight / np.sqrt((weight**2).sum())
 
-    def cosines(self, number: np.ndarray, weight: np.ndarray, examples: np.ndarray) -> np.ndarray:
-        """Exact cosines of one document and some examples."""
-        count = self.examples.first[examples + 1] - self.examples.first[examples]
-        at = spans(self.examples.first[examples], count)
-        place = np.minimum(np.searchsorted(number, self.examples.number[at]), len(number) - 1)
-        shared = np.flatnonzero(number[place] == self.examples.number[at])
-        products = weight[place[shared]] * self.examples.weight[at[shared]]
-        return np.round(np.bincount(np.repeat(np.arange(len(examples)), count)[shared], products, len(examples)), 6)
+    def cosines(self, examples: np.ndarray) -> np.ndarray:
+        """Exact cosines of some examples and the document whose weights are in ``query``."""
+        if not len(examples):
+            return np.zeros(0)
+        start = self.examples.first[examples]
+        count = self.examples.first[examples + 1] - start
+        at = spans(start, count)
+        return np.round(np.add.reduceat(self.query[self.examples.number[at]] * self.examples.weight[at], np.cumsum(count) - count), 6)
 
     def nearest(self, number: np.ndarray, weight: np.ndarray, k: int) -> list[tuple[float, int]]:
         """The ``k`` examples with the largest cosine above 0, ties by position."""
@@ -124,12 +128,25 @@ class Index:
         cut = 1 + int(np.argmax(rest <= TAIL**2))
         head, tail = order[:cut], order[cut:]
         partial = self.postings.sums(number[head], weight[head], n)
-        bound = self.maxima.sums(number[tail], weight[tail], -(-n // BLOCK))
-        most = partial + np.minimum(bound, np.sqrt(max(rest[cut - 1], 0)))[np.arange(n) // BLOCK]
         first = np.argpartition(-partial, k - 1)[:k] if n > k else np.arange(n)
-        least = self.cosines(number, weight, first).min()
-        near = np.flatnonzero((most >= least - 1e-5) & (most > 0))
-        cosine = self.cosines(number, weight, near)
+        self.query[number] = weight
+        cosine = np.zeros(n)
+        cosine[first] = self.cosines(first)
+        least = max(cosine[first].min() - 1e-5, 1e-9)
+        left = partial >= least - np.sqrt(max(rest[cut - 1], 0))
+        left[first] = False
+        others = np.flatnonzero(left)
+        if len(others) > k:
+            bound = self.maxima.sums(number[tail], weight[tail], -(-n // BLOCK))
+            others = others[partial[others] + bound[others // BLOCK] >= least]
+        if self.length[others].sum() > self.spread[number[tail]].sum():
+            # too many are left: reading the other terms' postings costs less
+            cosine[others] = np.round(partial + self.postings.sums(number[tail], weight[tail], n), 6)[others]
+        else:
+            cosine[others] = self.cosines(others)
+        self.query[number] = 0
+        near = np.concatenate([first, others])
+        cosine = cosine[near]
         return [(float(cosine[i]), int(near[i])) for i in np.lexsort((near, -cosine))[:k] if cosine[i] > 0]
 
 
