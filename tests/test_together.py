@@ -49,6 +49,21 @@ def test_merging_sums_finds_the_same_trees(halves, binned, monkeypatch):
     assert all(qa[m][k] == pytest.approx(qb[m][k], abs=1e-9) for m in qa for k in qa[m])
 
 
+@pytest.mark.parametrize("merged", [TG.MERGED, 1000])
+def test_merging_takes_one_spark_job_a_tree_level(spark, halves, binned, monkeypatch, merged):
+    monkeypatch.setattr(TG, "CELLS", 15_000)
+    monkeypatch.setattr(TG, "MERGED", merged)
+    monkeypatch.setattr(TG, "RESTART", 2)
+    spread_out = TG.bin_datasets(*halves, ROLES, "key")
+    few, wanted, group = LearnerSettings(trees=5), [TG.Wanted(binned.places(ROLES.features))], f"merging {merged}"
+    spark.sparkContext.setJobGroup(group, group)
+    grown = TG.grow_together(spread_out, wanted, few)
+    spark.sparkContext.setJobGroup("other", "other")
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup(group)) <= 5 * few.max_depth + 2
+    quality = TG.quality(grown, {TG.TRAIN: "train", TG.VALID: "valid"})[0]
+    assert quality == pytest.approx(TG.quality(TG.grow_together(binned, wanted, few), {TG.TRAIN: "train", TG.VALID: "valid"})[0], abs=1e-9)
+
+
 def test_a_model_does_not_depend_on_its_neighbours(binned):
     alone = binned.fit(FeatureRoles((), ("fee",)), QUICK)
     together = TG.fit_sets(binned, [list(ROLES.features), ["fee"], ["plan"]], QUICK)[1]
