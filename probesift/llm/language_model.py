@@ -5,8 +5,8 @@ quantised on a logarithmic scale, and a bigram of level q is stored q times in
 a Bloom filter, once for each level up to its own; probing levels until one is
 absent recovers the count.  Every bigram that occurs ``LEAST`` times is in the
 model, so it grows with the corpus.  Bigrams are split by hash into blocks with
-a filter of bounded size each, which are broadcast and probed one after the
-other.  Frequent words are broadcast too; counts of all other words stay
+a filter of bounded size each.  A few blocks are broadcast at a time, and each
+such pass over the documents needs the same memory, however many there are.  Frequent words are broadcast too; counts of all other words stay
 distributed and are joined to the documents.
 """
 
@@ -28,8 +28,8 @@ from probesift.llm.words import NOT_SPACE, mix, pieces, split_words
 WORD_SHARE = 2.0**-20
 #: Occurrences from which a bigram is in the model.
 LEAST = 2
-#: Bigrams whose filter is broadcast at once.
-BLOCK_BIGRAMS = 4_000_000
+#: Bigrams of a block, and blocks that a pass over the documents holds.
+BLOCK_BIGRAMS, HELD = 4_000_000, 4
 #: Ratio of neighbouring count levels.
 LEVEL = 1.2
 #: Share of a seen bigram's probability that is kept for it; the rest backs off.
@@ -158,51 +158,50 @@ def _count_bigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             yield pa.RecordBatch.from_arrays([pa.array(key.view(np.int64)), pa.array(previous(token, first)[at].view(np.int64)), pa.array(n, pa.int64())], ["pair", "before", "n"])
 
 
-def _add_bigrams(model, block, schema: pa.Schema):
-    """Add to every row what one block's contexts and bigrams change in its single-word score.
+def _add_bigrams(model, blocks: list, schema: pa.Schema):
+    """Add to every row what some blocks' contexts and bigrams change in its single-word score.
 
     A known bigram's probability needs its second word's own.  Rare words' isn't
     known here, so they are listed in ``seen``, with the bigram's share of the
     probability over the context's rest in ``odds``.
     """
 
+    def changes(known: Model, own: Block, key: np.ndarray, before: np.ndarray, word: np.ndarray, context: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The block's tokens and their changes, then its known bigrams with rare second words and their odds."""
+        here = np.flatnonzero(np.where(context >= 0, key, before).view(np.int64) % known.blocks == own.number)
+        key, before, word, context = key[here], before[here], word[here], context[here]
+        count, rest = np.zeros(len(here)), np.ones(len(here))
+        common = context >= 0
+        count[common], rest[common] = known.counts[context[common]], known.rest[context[common]]
+        if len(own.words):
+            rare = np.flatnonzero(~common)
+            at = np.minimum(np.searchsorted(own.words, before[rare]), len(own.words) - 1)
+            same = own.words[at] == before[rare]
+            count[rare[same]], rest[rare[same]] = own.counts[at[same]], own.rest[at[same]]
+        change = np.log10(rest)
+        hit = np.flatnonzero(count > 0)
+        seen = own.bigrams.counts(key[hit])
+        hit, seen = hit[seen > 0], seen[seen > 0]
+        odds = KEPT * np.minimum(1, seen / count[hit]) / rest[hit]
+        frequent = word[hit] >= 0
+        single = (known.counts[word[hit[frequent]]] + 0.5) / (known.total + 0.5 * (known.distinct + 1))
+        change[hit[frequent]] += np.log10(1 + odds[frequent] / single)
+        return here, change, here[hit[~frequent]], odds[~frequent]
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known: Model = model.value
-        own: Block = block.value
-        divisor = known.total + 0.5 * (known.distinct + 1)
         for batch in batches:
             for rows, data, offsets in pieces(batch):
                 token, first = tokens(data, offsets)
-                key, before, word = pairs(token, first), previous(token, first), known.find(token)
-                context = known.find(before)
-                here = np.flatnonzero(np.where(context >= 0, key, before).view(np.int64) % known.blocks == own.number)
-                key, before, word, context = key[here], before[here], word[here], context[here]
-                count, rest = np.zeros(len(here)), np.ones(len(here))
-                common = context >= 0
-                count[common], rest[common] = known.counts[context[common]], known.rest[context[common]]
-                if len(own.words):
-                    rare = np.flatnonzero(~common)
-                    at = np.minimum(np.searchsorted(own.words, before[rare]), len(own.words) - 1)
-                    same = own.words[at] == before[rare]
-                    count[rare[same]], rest[rare[same]] = own.counts[at[same]], own.rest[at[same]]
-                change = np.log10(rest)
-                hit = np.flatnonzero(count > 0)
-                seen = own.bigrams.counts(key[hit])
-                hit, seen = hit[seen > 0], seen[seen > 0]
-                odds = KEPT * np.minimum(1, seen / count[hit]) / rest[hit]
-                frequent = word[hit] >= 0
-                single = (known.counts[word[hit[frequent]]] + 0.5) / divisor
-                change[hit[frequent]] += np.log10(1 + odds[frequent] / single)
-                doc = np.searchsorted(first, here, "right") - 1
-                gain = rows.column("gain").to_numpy() + np.bincount(doc, change, rows.num_rows)
-                earlier, lists = rows.column("seen"), {}
-                listed = np.concatenate([np.repeat(np.arange(rows.num_rows), earlier.value_lengths().to_numpy()), doc[hit[~frequent]]])
-                order = np.argsort(listed, kind="stable")
-                edge = pa.array(np.searchsorted(listed[order], np.arange(rows.num_rows + 1)), pa.int32())
-                for name, values in (("seen", token[here[hit[~frequent]]].view(np.int64)), ("odds", odds[~frequent])):
-                    joined = np.concatenate([rows.column(name).flatten().to_numpy(), values])[order]
-                    lists[name] = pa.ListArray.from_arrays(edge, pa.array(joined)).cast(schema.field(name).type)
-                new = {"gain": pa.array(gain), **lists}
+                before = previous(token, first)
+                given = pairs(token, first), before, known.find(token), known.find(before)
+                here, change, seen, odds = map(np.concatenate, zip(*(changes(known, b.value, *given) for b in blocks)))
+                doc = lambda at: np.searchsorted(first, at, "right") - 1
+                order = np.argsort(seen, kind="stable")
+                edge = pa.array(np.searchsorted(seen[order], first), pa.int32())
+                new = {"gain": pa.array(np.bincount(doc(here), change, rows.num_rows))}
+                for name, values in (("seen", token[seen].view(np.int64)), ("odds", odds)):
+                    new[name] = pa.ListArray.from_arrays(edge, pa.array(values[order])).cast(schema.field(name).type)
                 yield pa.RecordBatch.from_arrays([new[c] if c in new else rows.column(c) for c in schema.names], schema=schema)
     return run
 
@@ -224,9 +223,9 @@ def _score(model):
                 word_doc, word, n = _tally(doc.astype(np.uint64), token[~frequent]) if len(doc) else [pa.array([], pa.int64())] * 3
                 edge = pa.array(np.searchsorted(word_doc.to_numpy(), np.arange(len(first))), pa.int32())
                 yield pa.RecordBatch.from_arrays(
-                    [rows.column("doc_id"), pa.array(np.diff(first), pa.int64()), pa.array(sums(frequent.astype(np.int64)), pa.int64()), pa.array(sums(base)),
+                    [rows.column("row"), rows.column("doc_id"), pa.array(np.diff(first), pa.int64()), pa.array(sums(frequent.astype(np.int64)), pa.int64()), pa.array(sums(base)),
                      rows.column("gain"), rows.column("seen"), rows.column("odds"), pa.ListArray.from_arrays(edge, word), pa.ListArray.from_arrays(edge, n)],
-                    ["doc_id", "n_tokens", "n_known", "base", "gain", "seen", "odds", "words", "times"])
+                    ["row", "doc_id", "n_tokens", "n_known", "base", "gain", "seen", "odds", "words", "times"])
     return run
 
 
@@ -285,21 +284,34 @@ def language_model_scores(docs: DataFrame, training: DataFrame) -> DataFrame:
     context = docs.sparkSession.sparkContext
     shared = context.broadcast(model)
     kind = docs.schema["doc_id"].dataType.simpleString()
-    parts = docs.select("doc_id", "text", F.lit(0.0).alias("gain"), F.array().cast("array<long>").alias("seen"), F.array().cast("array<double>").alias("odds"))
-    for number in range(model.blocks):
-        block = context.broadcast(_block(number, model, counts, bigrams))
-        parts = parts.mapInArrow(_add_bigrams(shared, block, to_arrow_schema(parts.schema)), parts.schema)
-    parts = parts.mapInArrow(
-        _score(shared), f"doc_id {kind}, n_tokens long, n_known long, base double, gain double, seen array<long>, odds array<double>, words array<long>, times array<long>")
-    parts = saved(parts.withColumn("row", F.monotonically_increasing_id()), "scores")
-    all_rare = F.transform(F.arrays_zip("words", "times"), lambda w: F.struct(w["words"].alias("word"), w["times"].alias("times"), F.lit(0.0).alias("odds")))
-    after_known = F.transform(F.arrays_zip("seen", "odds"), lambda w: F.struct(w["seen"].alias("word"), F.lit(0).cast("long").alias("times"), w["odds"].alias("odds")))
-    rare = parts.select("row", F.explode(F.concat(all_rare, after_known)).alias("w")).select("row", "w.*")
+    rows = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text")
+    if model.blocks > HELD:
+        rows = saved(rows, "numbered")
+    empty = rows.select("*", F.lit(0.0).alias("gain"), F.array().cast("array<long>").alias("seen"), F.array().cast("array<double>").alias("odds"))
+    earlier = []
+    for start in range(0, model.blocks, HELD):
+        blocks = [context.broadcast(_block(n, model, counts, bigrams)) for n in range(start, min(start + HELD, model.blocks))]
+        parts = empty.mapInArrow(_add_bigrams(shared, blocks, to_arrow_schema(empty.schema)), empty.schema)
+        if start + HELD < model.blocks:
+            earlier.append(saved(parts.select("row", "gain", "seen", "odds"), "bigram-gains"))
+            for block in blocks:
+                block.unpersist()
+    parts = saved(parts.mapInArrow(
+        _score(shared), f"row long, doc_id {kind}, n_tokens long, n_known long, base double, gain double, seen array<long>, odds array<double>, words array<long>, times array<long>"), "scores")
+    entry = lambda word, times, odds, gain: F.struct(word.alias("word"), times.cast("long").alias("times"), odds.alias("odds"), gain.alias("gain"))
+    none, zero = F.lit(0), F.lit(0.0)
+    all_rare = F.transform(F.arrays_zip("words", "times"), lambda w: entry(w["words"], w["times"], zero, zero))
+    after_known = F.transform(F.arrays_zip("seen", "odds"), lambda w: entry(w["seen"], none, w["odds"], zero))
+    rare = parts.select("row", F.explode(F.concat(all_rare, after_known)).alias("w"))
+    for part in earlier:
+        own = F.array(entry(F.lit(None).cast("long"), none, zero, F.col("gain")))
+        rare = rare.union(part.select("row", F.explode(F.concat(own, after_known)).alias("w")))
+    rare = rare.select("row", "w.*")
     divisor = model.total + 0.5 * (model.distinct + 1)
     count = F.coalesce("n", F.lit(0)) + 0.5
     rare = rare.join(counts.select("word", "n"), "word", "left").groupBy("row").agg(
         F.sum(F.col("times") * F.log10(count)).alias("more"), F.sum(F.when(F.col("n") > 0, F.col("times")).otherwise(0)).alias("more_known"),
-        F.sum(F.log10(1 + F.col("odds") * divisor / count)).alias("more_gain"))
+        F.sum(F.col("gain") + F.log10(1 + F.col("odds") * divisor / count)).alias("more_gain"))
     base = F.col("base") + F.coalesce("more", F.lit(0.0)) - F.col("n_tokens") * float(np.log10(divisor))
     return parts.join(rare, "row", "left").select(
         "doc_id", "n_tokens", (F.col("n_known") + F.coalesce("more_known", F.lit(0))).alias("n_known"), F.lit(model.total).cast("long").alias("train_tokens"),

@@ -151,6 +151,18 @@ def test_every_repeated_bigram_is_in_the_language_model(spark, monkeypatch):
         assert r.base_score == pytest.approx(whole[r.doc_id].base_score) and r.score == pytest.approx(whole[r.doc_id].score, rel=0.02)
 
 
+def test_a_pass_of_the_language_model_needs_the_same_memory_for_any_number_of_bigrams(spark, monkeypatch):
+    docs = spark.createDataFrame([(i, prose(i, 1000)) for i in range(100)], "doc_id long, text string")
+    some, steps, save = docs.where("doc_id < 20"), [], language_model.saved
+    monkeypatch.setattr(language_model, "WORD_SHARE", 0.02)
+    whole = {r.doc_id: r for r in language_model.language_model_scores(some, docs).collect()}
+    monkeypatch.setattr(language_model, "BLOCK_BIGRAMS", 400)
+    monkeypatch.setattr(language_model, "saved", lambda df, name: steps.append(df._jdf.queryExecution().optimizedPlan().toString().count("MapInArrow")) or save(df, name))
+    for r in language_model.language_model_scores(some, docs).collect():
+        assert r.base_score == pytest.approx(whole[r.doc_id].base_score) and r.score == pytest.approx(whole[r.doc_id].score, rel=0.02)
+    assert len(steps) > 6 and max(steps) <= 2
+
+
 def test_personal_data_and_the_words_that_disclose_it(spark):
     # made-up identifiers; the card number is a well-known test number that no bank issues
     told = [(i, f"{prose(i, 8)} zorblatt jane@mail.example {prose(i + 50, 8)}") for i in range(5)]
