@@ -64,6 +64,21 @@ def test_merging_takes_one_spark_job_a_tree_level(spark, halves, binned, monkeyp
     assert quality == pytest.approx(TG.quality(TG.grow_together(binned, wanted, few), {TG.TRAIN: "train", TG.VALID: "valid"})[0], abs=1e-9)
 
 
+def test_rows_of_several_partitions_take_fewer_jobs_than_tree_levels(spark, halves, binned, monkeypatch):
+    few, wanted = LearnerSettings(trees=5), [TG.Wanted(binned.places(ROLES.features)), TG.Wanted(binned.places(["plan", "age"]))]
+    monkeypatch.setattr(TG, "PART", 15_000)
+    dealt = TG.bin_datasets(*halves, ROLES, "key")
+    assert dealt.partitions > 2
+    spark.sparkContext.setJobGroup("dealt", "dealt")
+    grown = TG.grow_together(dealt, wanted, few)
+    spark.sparkContext.setJobGroup("other", "other")
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("dealt")) < 5 * few.max_depth
+    monkeypatch.setattr(TG, "CELLS", 15_000)
+    merged = TG.grow_together(TG.bin_datasets(*halves, ROLES, "key"), wanted, few)
+    for other in (TG.grow_together(binned, wanted, few), merged):
+        assert all((getattr(grown.trees, x) == getattr(other.trees, x)).all() for x in ("variable", "cut", "gain", "value"))
+
+
 def test_a_model_does_not_depend_on_its_neighbours(binned):
     alone = binned.fit(FeatureRoles((), ("fee",)), QUICK)
     together = TG.fit_sets(binned, [list(ROLES.features), ["fee"], ["plan"]], QUICK)[1]
