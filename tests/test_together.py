@@ -79,6 +79,20 @@ def test_rows_of_several_partitions_take_fewer_jobs_than_tree_levels(spark, halv
         assert all((getattr(grown.trees, x) == getattr(other.trees, x)).all() for x in ("variable", "cut", "gain", "value"))
 
 
+def test_variables_are_summed_together_and_apart_alike():
+    draw = np.random.default_rng(5)
+    variables = [TG.Variable("fee", "value", tuple(range(9))), TG.Variable("fee", "missing"), TG.Variable("plan", "level", levels=("a", "b", "c")), TG.Variable("age", "value", (1.0,))]
+    block = {"hash": np.arange(20_000, dtype=np.uint64), "bins": {i: draw.integers(0, v.bins, 20_000).astype(np.uint8) for i, v in enumerate(variables)}}
+    grower = TG.Grower(variables, [TG.Wanted((0, 1, 2, 3)), TG.Wanted((0, 1, 2))], QUICK)
+    columns = grower.combine(block)
+    assert sorted(map(sorted, columns)) == [[0, 1, 2], [3]]
+    rows, node = np.flatnonzero(draw.random(20_000) < 0.7), draw.integers(0, 2, 20_000)
+    slopes = draw.integers(-9, 9, len(rows)) + 1j * draw.integers(0, 9, len(rows))
+    for v, sums in grower.add_up(columns, rows, slopes, node[: len(rows)], 2):
+        for n, b in np.ndindex(sums.shape):
+            assert sums[n, b] == slopes[(node[: len(rows)] == n) & (block["bins"][v][rows] == b)].sum()
+
+
 def test_a_model_does_not_depend_on_its_neighbours(binned):
     alone = binned.fit(FeatureRoles((), ("fee",)), QUICK)
     together = TG.fit_sets(binned, [list(ROLES.features), ["fee"], ["plan"]], QUICK)[1]
