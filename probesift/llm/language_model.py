@@ -36,6 +36,8 @@ LEVEL = 1.2
 KEPT = 0.9
 #: Bits of the filter for each stored level, and probes of each.
 BITS, PROBES = 14, 7
+#: N-grams whose levels a filter remembers after a lookup, and the least level from which it does.
+REMEMBERED, FREQUENT = 1 << 17, 5
 #: Text that is counted at once before counts are shuffled.
 COUNT_BYTES = 1 << 24
 
@@ -68,6 +70,7 @@ class LevelFilter:
     """A Bloom filter of n-grams and their count levels, eight bits to a byte."""
 
     bits: np.ndarray
+    recent: tuple[np.ndarray, np.ndarray] | None = None
 
     @staticmethod
     def of(keys: np.ndarray, level: np.ndarray) -> LevelFilter:
@@ -85,17 +88,42 @@ class LevelFilter:
 
     def counts(self, keys: np.ndarray) -> np.ndarray:
         """The low end of each n-gram's count level, or 0 for n-grams that the filter lacks."""
-        level, left, q = np.zeros(len(keys), int), np.arange(len(keys)), 0
+        level = np.zeros(len(keys), int)
+        known = self.holding(keys, 1)
+        # frequent n-grams have the most levels, so each is followed up once and remembered
+        distinct, place = np.unique(keys[known], return_inverse=True)
+        if self.recent is None:
+            # these numbers belong into other slots, so every n-gram is new at first
+            self.recent = np.arange(1, REMEMBERED + 1, dtype=np.uint64), np.zeros(REMEMBERED, np.uint8)
+        names, levels = self.recent
+        slot = (distinct & np.uint64(REMEMBERED - 1)).view(np.int64)
+        highest = np.where(names[slot] == distinct, levels[slot], 0).astype(int)
+        new = left = np.flatnonzero(highest == 0)
+        q = 1
         while len(left):
-            level[left] = q
+            highest[left] = q
             q += 1
-            spread = mix(keys[left] + np.uint64(q))
-            for probe in range(PROBES):
-                byte, bit = self.place(spread, probe)
-                held = (self.bits[byte] & bit) > 0
-                left, spread = left[held], spread[held]
+            left = left.take(self.holding(distinct.take(left), q))
+        new = new[(highest[new] >= FREQUENT) & (highest[new] < 256)]
+        # where two share a slot, one of them takes it as a whole
+        last = np.unique(slot[new], return_index=True)[1]
+        names[slot[new[last]]], levels[slot[new[last]]] = distinct[new[last]], highest[new[last]]
+        level[known] = highest[place]
         return np.where(level > 0, LEAST * LEVEL ** (level - 1.0), 0.0)
 
+    def holding(self, keys: np.ndarray, q: int) -> np.ndarray:
+        """Places of the n-grams that the filter holds at level ``q``."""
+        spread = mix(keys + np.uint64(q))
+        step = (spread >> np.uint64(32)) | np.uint64(1)
+        left = np.arange(len(keys))
+        for probe in range(PROBES):
+            byte = ((spread >> np.uint64(3)) & np.uint64(len(self.bits) - 1)).view(np.int64)
+            held = np.flatnonzero((self.bits.take(byte) >> (spread & np.uint64(7)).astype(np.uint8)) & np.uint8(1))
+            if len(held) < len(left):
+                left, spread, step = left.take(held), spread.take(held), step.take(held)
+            spread = spread + step
+        return left
+
 
 @dataclass
 class Block:

@@ -3,6 +3,7 @@
 import hashlib
 import math
 import re
+import tracemalloc
 from collections import Counter
 from pathlib import Path
 
@@ -11,6 +12,7 @@ import pytest
 
 from probesift.llm import (decontaminate, fingerprints, language_model, licenses, mixing, neardup, personal, quality, secrets,
                            tables, toxicity)
+from probesift.llm.words import mix
 
 SCHEMA = "doc_id long, text string, source string, lang string, n_chars long, score double"
 WORDS = [f"{a}{b}{c}" for a in "bdfg" for b in "aeiou" for c in ("n", "r", "st")]
@@ -324,3 +326,17 @@ def test_nearest_examples_match_brute_force_cosine():
         best = np.sort(cosine[cosine > 5e-7])[::-1][:15]
         assert np.allclose([c for c, _ in near], best, atol=2e-6)
         assert np.allclose([cosine[i] for _, i in near], best, atol=2e-6)
+
+
+def test_frequent_bigrams_are_looked_up_once(monkeypatch):
+    keys = mix(np.arange(1, 2001, dtype=np.uint64))
+    level = np.arange(2000) % 30 + 1
+    bigrams = language_model.LevelFilter.of(keys, level)
+    hashed = []
+    monkeypatch.setattr(language_model, "mix", lambda x: hashed.append(len(x)) or mix(x))
+    for _ in range(2):
+        found = bigrams.counts(np.repeat(keys, 50))
+        assert (found >= (language_model.LEAST * language_model.LEVEL ** (level - 1.0)).repeat(50) - 1e-9).all()
+        assert (found.reshape(-1, 50) == found[::50, None]).all()
+    # every bigram's first level, then the others once for each distinct bigram
+    assert sum(hashed) < 2 * 100_000 + 2 * level.sum()
