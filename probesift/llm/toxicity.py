@@ -71,8 +71,9 @@ class Lists:
 
     @classmethod
     def of(cls, keys: np.ndarray, number: np.ndarray, weight: np.ndarray, n: int) -> Lists:
-        order = np.argsort(keys, kind="stable")
-        return cls(np.concatenate([[0], np.cumsum(np.bincount(keys, minlength=n))]), number[order].astype(np.int32), weight[order].astype(np.float32))
+        first = np.concatenate([[0], np.cumsum(np.bincount(keys, minlength=n))])
+        order = np.argsort(keys, kind="stable").astype(np.int32)
+        return cls(first, number.astype(np.int32)[order], weight.astype(np.float32)[order])
 
     def sums(self, keys: np.ndarray, weight: np.ndarray, n: int) -> np.ndarray:
         """For each number below ``n``, the sum of its weights under ``keys`` times theirs."""
@@ -157,6 +158,9 @@ def build_index(ids: list, texts: list[str | None], labels: np.ndarray) -> Index
     examples have it.  For these two counts, examples of a class that share their
     smallest word-pair hash are copies or near copies with a high chance and count
     once, so a copied text doesn't make its own words look toxic.
+
+    Arrays with an entry per example and term are kept narrow and dropped early, as
+    the caller's memory has to hold them.
     """
     found, rows, counted, seen = [], [], [], set()
     for i, text in enumerate(texts):
@@ -168,14 +172,19 @@ def build_index(ids: list, texts: list[str | None], labels: np.ndarray) -> Index
                 least.append(int(pairs.min()))
                 groups.append(np.concatenate([h for _, h in terms(words)]))
         if groups:
-            found.append(np.unique(np.concatenate(groups), return_counts=True))
+            each, times = np.unique(np.concatenate(groups), return_counts=True)
+            found.append((each, times.astype(np.int32)))
             rows.append(i)
             counted.append((int(labels[i]), min(least)) not in seen)
             seen.add((int(labels[i]), min(least)))
     n, labels, counted = len(rows), np.asarray(labels, int)[rows], np.array(counted, bool)
+    example = np.repeat(np.arange(n, dtype=np.int32), [len(h) for h, _ in found])
+    times = np.concatenate([c for _, c in found] or [np.zeros(0, np.int32)])
     hashes = np.concatenate([h for h, _ in found] or [np.zeros(0, np.uint64)])
-    example = np.repeat(np.arange(n), [len(h) for h, _ in found])
-    vocabulary, term = np.unique(hashes, return_inverse=True)
+    del found
+    vocabulary = np.unique(hashes)
+    term = np.searchsorted(vocabulary, hashes).astype(np.int32)
+    del hashes
     of = lambda label: np.bincount(term[(counted & (labels == label))[example]], minlength=len(vocabulary))
     toxic, other = of(1), of(0)
     n_toxic, n_other = (int((counted & (labels == y)).sum()) for y in (1, 0))
@@ -183,12 +192,17 @@ def build_index(ids: list, texts: list[str | None], labels: np.ndarray) -> Index
     # a copy may have terms that no counted example has
     idf = np.log((1 + n_toxic + n_other) / np.maximum(toxic + other, 1))
     weights = idf * (NEUTRAL + np.maximum(ratio - PREFERRED, 0))
-    weight = (1 + np.log(np.concatenate([c for _, c in found] or [np.zeros(0)]))) * weights[term]
+    weight = np.log(times, dtype=float)
+    weight += 1
+    weight *= weights[term]
     weight /= np.sqrt(np.bincount(example, weight**2, n))[example]
+    weight = weight.astype(np.float32)
     postings = Lists.of(term, example, weight, len(vocabulary))
-    key = np.repeat(np.arange(len(vocabulary)), np.diff(postings.first))
+    key = np.repeat(np.arange(len(vocabulary), dtype=np.int32), np.diff(postings.first))
     block = postings.number // BLOCK
-    starts = np.flatnonzero(np.diff(key, prepend=-1) | np.diff(block, prepend=-1))
+    new = np.ones(len(key), bool)
+    new[1:] = (key[1:] != key[:-1]) | (block[1:] != block[:-1])
+    starts = np.flatnonzero(new)
     highest = np.maximum.reduceat(postings.weight, starts) if len(starts) else postings.weight
     return Index(vocabulary, weights, labels, [ids[i] for i in rows], postings,
                  Lists.of(key[starts], block[starts], highest, len(vocabulary)), Lists.of(example, term, weight, n))

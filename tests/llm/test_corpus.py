@@ -340,3 +340,14 @@ def test_frequent_bigrams_are_looked_up_once(monkeypatch):
         assert (found.reshape(-1, 50) == found[::50, None]).all()
     # every bigram's first level, then the others once for each distinct bigram
     assert sum(hashed) < 2 * 100_000 + 2 * level.sum()
+
+
+def test_building_the_example_index_takes_little_memory():
+    draw = np.random.default_rng(2)
+    texts = [" ".join(f"{w:x}" for w in draw.integers(0, 30_000, 3000)) for _ in range(300)]  # made-up words
+    toxicity.build_index([0], texts[:1], np.zeros(1))  # imports are no part of the index
+    tracemalloc.start()
+    index = toxicity.build_index(list(range(300)), texts, np.arange(300) % 2)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 75 * len(index.examples.number)
