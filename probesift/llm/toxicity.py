@@ -14,7 +14,7 @@ examples that can still be among the nearest.  So the result is exact.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -72,8 +72,11 @@ class Lists:
     @classmethod
     def of(cls, keys: np.ndarray, number: np.ndarray, weight: np.ndarray, n: int) -> Lists:
         first = np.concatenate([[0], np.cumsum(np.bincount(keys, minlength=n))])
-        order = np.argsort(keys, kind="stable").astype(np.int32)
-        return cls(first, number.astype(np.int32)[order], weight.astype(np.float32)[order])
+        number, weight = number.astype(np.int32, copy=False), weight.astype(np.float32, copy=False)
+        if (keys[1:] >= keys[:-1]).all():
+            return cls(first, number, weight)
+        order = np.argsort(keys, kind="stable")
+        return cls(first, number[order], weight[order])
 
     def sums(self, keys: np.ndarray, weight: np.ndarray, n: int) -> np.ndarray:
         """For each number below ``n``, the sum of its weights under ``keys`` times theirs."""
@@ -151,7 +154,7 @@ class Index:
         return [(float(cosine[i]), int(near[i])) for i in np.lexsort((near, -cosine))[:k] if cosine[i] > 0]
 
 
-def build_index(ids: list, texts: list[str | None], labels: np.ndarray) -> Index:
+def build_index(ids: list, texts: Iterable[str | None], labels: np.ndarray) -> Index:
     """Index every example that has words.
 
     A term weighs its inverse document frequency times how much more often toxic
@@ -160,9 +163,9 @@ def build_index(ids: list, texts: list[str | None], labels: np.ndarray) -> Index
     once, so a copied text doesn't make its own words look toxic.
 
     Arrays with an entry per example and term are kept narrow and dropped early, as
-    the caller's memory has to hold them.
+    the caller's memory has to hold them; wider ones are made for ``BLOCK`` examples at a time.
     """
-    found, rows, counted, seen = [], [], [], set()
+    hashes, times, rows, counted, seen = [], [], [], [], set()
     for i, text in enumerate(texts):
         groups, least = [], []
         for _, data, offsets in pieces(pa.RecordBatch.from_arrays([pa.array([text], pa.string())], ["text"])):
@@ -172,18 +175,22 @@ def build_index(ids: list, texts: list[str | None], labels: np.ndarray) -> Index
                 least.append(int(pairs.min()))
                 groups.append(np.concatenate([h for _, h in terms(words)]))
         if groups:
-            each, times = np.unique(np.concatenate(groups), return_counts=True)
-            found.append((each, times.astype(np.int32)))
+            each, count = np.unique(np.concatenate(groups), return_counts=True)
+            hashes.append(each)
+            times.append(count.astype(np.int32))
             rows.append(i)
             counted.append((int(labels[i]), min(least)) not in seen)
             seen.add((int(labels[i]), min(least)))
     n, labels, counted = len(rows), np.asarray(labels, int)[rows], np.array(counted, bool)
-    example = np.repeat(np.arange(n, dtype=np.int32), [len(h) for h, _ in found])
-    times = np.concatenate([c for _, c in found] or [np.zeros(0, np.int32)])
-    hashes = np.concatenate([h for h, _ in found] or [np.zeros(0, np.uint64)])
-    del found
+    first = np.cumsum([0, *map(len, hashes)])
+    example = np.repeat(np.arange(n, dtype=np.int32), np.diff(first))
+    parts = [(i, slice(first[i], first[min(i + BLOCK, n)])) for i in range(0, n, BLOCK)]
+    times = np.concatenate(times or [np.zeros(0, np.int32)])
+    hashes = np.concatenate(hashes or [np.zeros(0, np.uint64)])
     vocabulary = np.unique(hashes)
-    term = np.searchsorted(vocabulary, hashes).astype(np.int32)
+    term = np.empty(len(hashes), np.int32)
+    for _, part in parts:
+        term[part] = np.searchsorted(vocabulary, hashes[part])
     del hashes
     of = lambda label: np.bincount(term[(counted & (labels == label))[example]], minlength=len(vocabulary))
     toxic, other = of(1), of(0)
@@ -192,11 +199,11 @@ def build_index(ids: list, texts: list[str | None], labels: np.ndarray) -> Index
     # a copy may have terms that no counted example has
     idf = np.log((1 + n_toxic + n_other) / np.maximum(toxic + other, 1))
     weights = idf * (NEUTRAL + np.maximum(ratio - PREFERRED, 0))
-    weight = np.log(times, dtype=float)
-    weight += 1
-    weight *= weights[term]
-    weight /= np.sqrt(np.bincount(example, weight**2, n))[example]
-    weight = weight.astype(np.float32)
+    weight = np.empty(len(term), np.float32)
+    for start, part in parts:
+        own, at = (1 + np.log(times[part])) * weights[term[part]], example[part] - start
+        weight[part] = own / np.sqrt(np.bincount(at, own**2))[at]
+    del times
     postings = Lists.of(term, example, weight, len(vocabulary))
     key = np.repeat(np.arange(len(vocabulary), dtype=np.int32), np.diff(postings.first))
     block = postings.number // BLOCK
@@ -244,7 +251,10 @@ def _keep(index, limit: float):
 def _learned(docs: DataFrame, labels: DataFrame):
     """The broadcast index of the labelled examples."""
     rows = labelled_examples(docs, labels, "toxic", EXAMPLES)
-    return docs.sparkSession.sparkContext.broadcast(build_index([r[0] for r in rows], [r[1] for r in rows], np.array([r[2] for r in rows], int)))
+    ids, labels = [r[0] for r in rows], np.array([r[2] for r in rows], int)
+    rows.reverse()
+    texts = (rows.pop()[1] for _ in ids)  # each text is dropped once it is read
+    return docs.sparkSession.sparkContext.broadcast(build_index(ids, texts, labels))
 
 
 def toxicity(docs: DataFrame, labels: DataFrame, limit: float = 0.3) -> DataFrame:

@@ -351,3 +351,14 @@ def test_building_the_example_index_takes_little_memory():
     peak = tracemalloc.get_traced_memory()[1]
     tracemalloc.stop()
     assert peak < 75 * len(index.examples.number)
+
+
+def test_many_examples_take_few_bytes_a_term_while_they_are_indexed():
+    draw = np.random.default_rng(0)
+    texts = [" ".join(f"word{x}" for x in draw.integers(0, 20_000, 400)) for _ in range(1000)]
+    toxicity.build_index([0], texts[:1], np.zeros(1))  # imports are no part of the index
+    tracemalloc.start()
+    index = toxicity.build_index(list(range(1000)), texts, np.arange(1000) % 2)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 57 * len(index.postings.number)
