@@ -148,3 +148,16 @@ def test_selector_works_in_a_pipeline_and_survives_a_save(spark, halves, tmp_pat
     selected = loaded.stages[0].selected
     assert {"fee", "plan"} <= set(selected) and selected == fitted.stages[0].selected
     assert loaded.transform(rows).columns == [c for c in rows.columns if c in {"key", "label", "later", *selected}]
+
+
+def test_only_rows_that_a_model_learns_from_are_summed(monkeypatch):
+    draw = np.random.default_rng(5)
+    edges = tuple(np.arange(0.5, 9))
+    rows = {"hash": draw.integers(0, 2**63, 3000).astype(np.uint64), "group": np.arange(3000, dtype=np.int32) % 3}
+    bins = draw.integers(0, 9, 3000).astype(np.uint8)
+    seen, slopes = [], TG.Grower.slopes
+    monkeypatch.setattr(TG.Grower, "slopes", lambda self, label, margin: seen.append(len(label)) or slopes(self, label, margin))
+    block = rows | {"label": (bins > 4).astype(np.int8), "bins": {0: bins}}
+    trees = TG.Grower([TG.Variable("fee", "value", edges)], [TG.Wanted((0,), (1,))], QUICK).grow(block)
+    assert sum(seen) == 1000 * QUICK.trees and (trees.variable[0, :, 0] == 0).all() and trees.cut[0, 0, 0] == 4
+    assert (block["group"][:1000] == 1).all() and ((block["margin"][0] > 0) == (block["label"] > 0)).all()
