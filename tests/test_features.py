@@ -37,6 +37,12 @@ def test_levels_get_one_spelling(spark):
     assert got.select(level.alias("value")).collect() == got.collect()
 
 
+def test_plain_levels_are_trimmed_without_regular_expressions(spark):
+    frame = spark.createDataFrame([(f"{chr(c)}A b{chr(c)}",) for c in range(128)], "value string").select("value", clean.standard_level(F.col("value")).alias("level"))
+    assert "regexp" not in frame._jdf.queryExecution().toString().lower() and "rlike" not in frame._jdf.queryExecution().toString().lower()
+    assert all(r.level == r.value.strip().lower() for r in frame.collect())
+
+
 def test_history_holds_only_what_was_loaded_before_the_month(spark):
     day = lambda m, d=1: dt.date(2025, m, d)
     schema = "accountid long, snapshotmonth date, loadedat timestamp, churn int, fee double"
